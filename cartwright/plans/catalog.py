@@ -14,6 +14,10 @@ JOB_MODULES = (
     "cartwright.plans.inventory",
     "cartwright.plans.audit",
     "cartwright.plans.quality",
+    "cartwright.plans.analytics",
+    "cartwright.plans.storage",
+    "cartwright.plans.incremental",
+    "cartwright.streaming.jobs",
 )
 
 Job = Callable[[SparkSession, str], DataFrame]
