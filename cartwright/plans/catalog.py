@@ -17,6 +17,8 @@ JOB_MODULES = (
     "cartwright.plans.analytics",
     "cartwright.plans.storage",
     "cartwright.plans.incremental",
+    "cartwright.plans.models",
+    "cartwright.plans.runs",
     "cartwright.streaming.jobs",
 )
 
