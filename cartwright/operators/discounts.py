@@ -12,10 +12,13 @@ from pyspark.sql import functions as F
 
 from cartwright.functions import discount_band, discount_band_rank, line_revenue, ratio_half_up
 
-D = F.col("discount_pct_clean")
+
+def _d() -> Column:
+    return F.col("discount_pct_clean")
 
 
 def _partials() -> list[Column]:
+    D = _d()
     positive = D > 0
     return [
         F.sum(F.when(positive, D)).alias("_pos_sum"),
@@ -85,6 +88,7 @@ def discount_band_impact(valid: DataFrame) -> DataFrame:
     Only discounted rows (> 0) count; values above 100 fall in the top band; bands
     without orders are absent.
     """
+    D = _d()
     banded = valid.where(D > 0).withColumn("discount_group", discount_band(D))
     out = banded.groupBy("discount_group").agg(*_band_measures())
     return out.select(
@@ -97,6 +101,7 @@ def discount_band_impact(valid: DataFrame) -> DataFrame:
 
 def discount_band_by_category(valid: DataFrame, products: DataFrame) -> DataFrame:
     """Discounted orders, units and average order revenue per raw category and discount band."""
+    D = _d()
     banded = valid.where(D > 0).withColumn("discount_group", discount_band(D))
     per_product = banded.groupBy("product_id", "discount_group").agg(*_band_measures())
     joined = per_product.join(products.select("product_id", "category"), "product_id", "inner")
