@@ -131,14 +131,15 @@ def stock_cover_days(
     )
 
 
-def latest_stock_snapshot(inventory: DataFrame) -> DataFrame:
+def latest_stock_snapshot(inventory: DataFrame, weight: str | None = None) -> DataFrame:
     """One current stock row per product and standardized warehouse country.
 
     The chosen row has the latest count date (NULL dates lowest), then the
     greatest stock (NULL lowest), then the smallest raw warehouse spelling. One
     aggregation does it: the minimum of a struct whose fields encode that order,
     which Spark combines partially before the shuffle; ``source_rows`` counts
-    the merged rows. The chosen raw spelling is kept for later merges.
+    the merged rows (or sums ``weight`` when rows stand for several, as
+    snapshot rows do in a merge). The chosen raw spelling is kept for later merges.
     """
     d, q, w = F.col("last_stock_dt"), F.col("stock_quantity"), F.col("warehouse_country")
     key = F.struct(
@@ -152,8 +153,9 @@ def latest_stock_snapshot(inventory: DataFrame) -> DataFrame:
         q.alias("q"),
     )
     rows = inventory.where(F.col("country_clean").isNotNull())
+    count = F.count(F.lit(1)) if weight is None else F.sum(weight)
     out = rows.groupBy("product_id", "country_clean").agg(
-        F.min(key).alias("_pick"), F.count(F.lit(1)).alias("source_rows")
+        F.min(key).alias("_pick"), count.cast("bigint").alias("source_rows")
     )
     return out.select(
         "product_id",

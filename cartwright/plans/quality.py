@@ -4,10 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from cartwright.operators import quality, stock
 from cartwright.plans import inputs
 from cartwright.session import run_dir
+from cartwright.sources.keyed_store import KeyedStore
 from cartwright.sources.store import write_table
 
 
@@ -36,9 +38,40 @@ def unmapped_country_spellings(spark: SparkSession, tables_dir: str) -> DataFram
     return quality.unmapped_country_spellings(inputs.clean_sales(spark, tables_dir))
 
 
+SNAPSHOT_SCHEMA = T.StructType(
+    [
+        T.StructField("product_id", T.LongType()),
+        T.StructField("country_clean", T.StringType()),
+        T.StructField("stock_quantity", T.IntegerType()),
+        T.StructField("last_stock_dt", T.DateType()),
+        T.StructField("source_rows", T.LongType()),
+        T.StructField("warehouse_country", T.StringType()),
+    ]
+)
+
+
+def stock_snapshot_store(spark: SparkSession, root: str, buckets: int = 16) -> KeyedStore:
+    """The snapshot table: one row per product and standardized warehouse country."""
+    return KeyedStore(spark, root, ["product_id", "country_clean"], SNAPSHOT_SCHEMA, buckets)
+
+
+def merge_into_snapshot(store: KeyedStore, clean_rows: DataFrame, mark=None) -> int | None:
+    """Merge clean inventory rows (mapped country not NULL) into the snapshot table."""
+    rows = clean_rows.where(F.col("country_clean").isNotNull())
+    as_snapshot = stock.latest_stock_snapshot(rows).select(*SNAPSHOT_SCHEMA.fieldNames())
+
+    def combine(df: DataFrame) -> DataFrame:
+        both = df.select(*SNAPSHOT_SCHEMA.fieldNames())
+        return stock.latest_stock_snapshot(both, weight="source_rows").select(*SNAPSHOT_SCHEMA.fieldNames())
+
+    return store.merge(as_snapshot, combine, mark)
+
+
 def inventory_latest_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
-    snap = stock.latest_stock_snapshot(inputs.clean_inventory(spark, tables_dir))
-    return snap.select("product_id", "country_clean", "stock_quantity", "last_stock_dt", "source_rows")
+    """Merge the cleaned stock rows into a fresh snapshot table and return it."""
+    store = stock_snapshot_store(spark, f"{run_dir(spark, 'inventory_snapshot')}/store")
+    merge_into_snapshot(store, inputs.clean_inventory(spark, tables_dir))
+    return store.read().select("product_id", "country_clean", "stock_quantity", "last_stock_dt", "source_rows")
 
 
 def split_quarantine(tagged: DataFrame, path: str) -> tuple[DataFrame, DataFrame]:
@@ -61,4 +94,7 @@ def quarantine_invalid_orders(spark: SparkSession, tables_dir: str) -> DataFrame
     raw = inputs.raw_sales(spark, tables_dir)
     tagged = quality.quarantine_reasons(raw, inputs.raw_products(spark, tables_dir))
     accepted, quarantined = split_quarantine(tagged, f"{run_dir(spark, 'quarantine')}/orders")
+    counts = accepted.agg(F.count(F.lit(1))).first()[0] + quarantined.agg(F.count(F.lit(1))).first()[0]
+    if counts != raw.agg(F.count(F.lit(1))).first()[0]:
+        raise ValueError("accepted and quarantined rows do not add up to the input")
     return quarantined.select(*raw.columns, "reasons")

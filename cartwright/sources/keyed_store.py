@@ -34,17 +34,17 @@ COMMIT_SCHEMA = T.StructType(
 
 
 class KeyedStore:
-    """Versioned, bucketed storage of one row per key, for incremental merges."""
+    """Versioned, bucketed storage of one row per key (one or more columns), for incremental merges."""
 
-    def __init__(self, spark: SparkSession, root: str, key: str, schema: T.StructType, buckets: int = 64):
+    def __init__(self, spark: SparkSession, root: str, key: str | list[str], schema: T.StructType, buckets: int = 64):
         self.spark = spark
         self.root = root.rstrip("/")
-        self.key = key
+        self.keys = [key] if isinstance(key, str) else list(key)
         self.schema = schema
         self.buckets = buckets
 
-    def bucket_of(self, col: str | None = None) -> F.Column:
-        return F.pmod(F.xxhash64(F.col(col or self.key)), F.lit(self.buckets)).cast("int")
+    def bucket_of(self) -> F.Column:
+        return F.pmod(F.xxhash64(*[F.col(k) for k in self.keys]), F.lit(self.buckets)).cast("int")
 
     def commits(self) -> DataFrame:
         try:

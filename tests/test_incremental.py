@@ -84,3 +84,18 @@ def test_yearly_marks_cover_feed(spark):
     assert marks == sorted(marks)
     assert marks[-1] == raw.agg(F.max("ingested_at")).first()[0]
     assert all(isinstance(m, dt.datetime) for m in marks)
+
+
+def test_stock_snapshot_merges_in_batches(spark, tmp_path):
+    from cartwright.operators.stock import latest_stock_snapshot
+    from cartwright.plans import quality
+    from cartwright.plans.inputs import clean_inventory
+
+    inv = clean_inventory(spark, data_dir("odd"))
+    halves = inv.randomSplit([0.5, 0.5], seed=3)
+    store = quality.stock_snapshot_store(spark, str(tmp_path / "snap"), buckets=4)
+    for part in halves:
+        quality.merge_into_snapshot(store, part)
+    cols = ["product_id", "country_clean", "stock_quantity", "last_stock_dt", "source_rows"]
+    once = latest_stock_snapshot(inv).select(*cols)
+    _same(store.read().select(*cols), once)
