@@ -16,10 +16,14 @@ def store_by_month(valid: DataFrame, path: str) -> None:
 
     Dynamic partition overwrite replaces only the months present in the input, so
     a rerun over the same input leaves the same table and other months stay.
+    Rows are range-partitioned on (order_month, order_id): each write task covers
+    a narrow run of months, so few files land per month, while a month that holds
+    a large share of all orders is split over several tasks by order id instead
+    of going to one writer.
     """
     rows = valid.withColumn("order_month", F.date_format("order_dt", "yyyy-MM"))
     (
-        rows.repartition("order_month")
+        rows.repartitionByRange("order_month", "order_id")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("order_month")
