@@ -117,3 +117,41 @@ def discount_band_by_category(valid: DataFrame, products: DataFrame) -> DataFram
         "total_quantity",
         ratio_half_up(F.col("_revenue"), F.col("orders"), 0, "decimal(38,0)").alias("avg_revenue"),
     )
+
+
+def revenue_net_of_discount(valid: DataFrame, products: DataFrame, cap: int = 100) -> DataFrame:
+    """Gross revenue, what parsed discounts take off it, and the net, per raw category.
+
+    A line's discount is its gross revenue times the parsed percentage, with
+    percentages above ``cap`` counted as ``cap`` (a discount cannot exceed the
+    price). A NULL discount takes nothing off and is counted in
+    ``orders_missing_discount``. Sums are exact; ``discount_amount`` rounds
+    half-up to cents and ``net_revenue`` is gross minus that. Sales are summed
+    per product before the catalogue join, so repeated catalogue rows multiply
+    their product's figures as a row-level join would.
+    """
+    D = _d()
+    pct = F.least(D, F.lit(cap).cast("decimal(5,2)"))
+    off = F.when(D > 0, line_revenue() * pct * F.lit(0.01).cast("decimal(3,2)"))
+    per_product = valid.groupBy("product_id").agg(
+        F.count(F.lit(1)).alias("orders"),
+        F.count_if(D.isNull()).alias("orders_missing_discount"),
+        F.sum(line_revenue()).alias("gross_revenue"),
+        F.sum(off).alias("_off"),
+    )
+    joined = per_product.join(products.select("product_id", "category"), "product_id", "inner")
+    out = joined.groupBy("category").agg(
+        F.sum("orders").cast("bigint").alias("orders"),
+        F.sum("orders_missing_discount").cast("bigint").alias("orders_missing_discount"),
+        F.sum("gross_revenue").cast("decimal(38,2)").alias("gross_revenue"),
+        F.round(F.coalesce(F.sum("_off"), F.lit(0)), 2).cast("decimal(38,2)").alias("discount_amount"),
+    )
+    return out.select(
+        "category",
+        "orders",
+        "orders_missing_discount",
+        "gross_revenue",
+        "discount_amount",
+        (F.col("gross_revenue") - F.col("discount_amount")).cast("decimal(38,2)").alias("net_revenue"),
+        ratio_half_up(F.col("discount_amount") * F.lit(100), F.col("gross_revenue"), 2, "decimal(9,2)").alias("discount_share_pct"),
+    ).orderBy(F.desc("net_revenue"), F.asc_nulls_first("category"))

@@ -174,3 +174,24 @@ def unmapped_warehouse_spellings(inventory: DataFrame, mapped: tuple[str, ...] =
     return kept.groupBy("warehouse_country").agg(
         F.count(F.lit(1)).alias("stock_rows"), F.sum("stock_quantity").cast("bigint").alias("stock_units")
     )
+
+
+def stock_value_by_country(inventory: DataFrame, products: DataFrame) -> DataFrame:
+    """Units on hand and their value at list price per standardized warehouse country.
+
+    Every stock row counts (repeated rows included, as in the health report).
+    Only positive stock is on hand; zero, negative and NULL figures add rows but
+    no units. ``list_price`` is the smallest non-NULL catalogue price of the
+    product; units of products without one are reported as ``unpriced_units``
+    and add no value. Highest value first.
+    """
+    on_hand = F.when(F.col("stock_quantity") > 0, F.col("stock_quantity"))
+    priced = inventory.join(list_prices(products), "product_id", "left")
+    value = on_hand.cast("decimal(10,0)") * F.col("list_price")
+    out = priced.groupBy("country_clean").agg(
+        F.count(F.lit(1)).alias("stock_rows"),
+        F.coalesce(F.sum(on_hand), F.lit(0)).cast("bigint").alias("units_on_hand"),
+        F.coalesce(F.sum(F.when(F.col("list_price").isNull(), on_hand)), F.lit(0)).cast("bigint").alias("unpriced_units"),
+        F.coalesce(F.sum(value), F.lit(0)).cast("decimal(38,2)").alias("stock_value"),
+    )
+    return out.orderBy(F.desc("stock_value"), F.asc_nulls_first("country_clean"))

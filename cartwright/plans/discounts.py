@@ -26,3 +26,7 @@ def discount_band_impact(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def discount_band_by_category(spark: SparkSession, tables_dir: str) -> DataFrame:
     return discounts.discount_band_by_category(inputs.valid_sales(spark, tables_dir), inputs.clean_products(spark, tables_dir))
+
+
+def revenue_net_of_discount(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return discounts.revenue_net_of_discount(inputs.valid_sales(spark, tables_dir), inputs.clean_products(spark, tables_dir))

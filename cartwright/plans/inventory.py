@@ -51,3 +51,7 @@ def stock_cover_days(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def unmapped_warehouse_spellings(spark: SparkSession, tables_dir: str) -> DataFrame:
     return stock.unmapped_warehouse_spellings(inputs.clean_inventory(spark, tables_dir))
+
+
+def stock_value_by_country(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return stock.stock_value_by_country(inputs.clean_inventory(spark, tables_dir), inputs.clean_products(spark, tables_dir))
