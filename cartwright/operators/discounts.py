@@ -54,6 +54,16 @@ def discount_by_country(valid: DataFrame) -> DataFrame:
     return out.orderBy(F.desc("avg_discount"), "country_clean")
 
 
+
+def discount_by_month(valid: DataFrame) -> DataFrame:
+    """Discount level and counts per 'yyyy-MM' order month, oldest first.
+
+    Shows how discounting moves over time; undated orders form the NULL month,
+    which sorts first, and months without orders are absent.
+    """
+    month = F.date_format("order_dt", "yyyy-MM").alias("month")
+    return _finish(valid.groupBy(month).agg(*_partials()), "month").orderBy(F.asc_nulls_first("month"))
+
 def discount_by_category(valid: DataFrame, products: DataFrame) -> DataFrame:
     """Discount level and counts per raw category over the catalogue join.
 

@@ -16,6 +16,10 @@ def discount_by_country(spark: SparkSession, tables_dir: str) -> DataFrame:
     return discounts.discount_by_country(inputs.valid_sales(spark, tables_dir))
 
 
+def discount_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return discounts.discount_by_month(inputs.valid_sales(spark, tables_dir))
+
+
 def discount_by_category(spark: SparkSession, tables_dir: str) -> DataFrame:
     return discounts.discount_by_category(inputs.valid_sales(spark, tables_dir), inputs.clean_products(spark, tables_dir))
 

@@ -1,4 +1,4 @@
-"""Hand-derived answers for revenue net of discount and stock value per warehouse country."""
+"""Hand-derived answers for revenue net of discount, discount by month and stock value per warehouse country."""
 
 import datetime as dt
 from decimal import Decimal as D
@@ -65,3 +65,11 @@ def test_stock_value_by_country(frames):
         ("AT", 1, 3, 0, D("12.00")),
         ("Germany", 2, 7, 7, D("0.00")),
     ]
+
+
+def test_discount_by_month(frames):
+    valid, _, _ = frames
+    # Orders 1-5 are valid and all fall in January 2024; 150, 12.5 and 10 are the positive discounts.
+    assert rows(discounts.discount_by_month(valid)) == [
+        ("2024-01", D("57.50"), D("10.00"), D("150.00"), 3, 1, 1),
+    ]
