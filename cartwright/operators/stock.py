@@ -22,12 +22,16 @@ WAREHOUSE_COUNTRIES = ("Czech Republic", "Germany", "Poland")
 
 
 def recent_sales(valid: DataFrame, since: str = RECENT_SALES_SINCE) -> DataFrame:
-    """Units sold per product and standardized country on or after ``since`` (no end date)."""
-    return (
-        valid.where(F.col("order_dt") >= F.lit(since).cast("date"))
-        .groupBy("product_id", "country_clean")
-        .agg(F.sum("quantity").cast("bigint").alias("total_sales"))
-    )
+    """Units sold per product and standardized country on or after ``since`` (no end date).
+
+    When ``valid`` is the month-partitioned store (it carries ``order_month``), the
+    same cutoff is also applied to the month column, so Spark skips the folders of
+    earlier months instead of reading them.
+    """
+    recent = valid.where(F.col("order_dt") >= F.lit(since).cast("date"))
+    if "order_month" in valid.columns:
+        recent = recent.where(F.col("order_month") >= F.lit(_dt.date.fromisoformat(since).strftime("%Y-%m")))
+    return recent.groupBy("product_id", "country_clean").agg(F.sum("quantity").cast("bigint").alias("total_sales"))
 
 
 def stock_with_sales(inventory: DataFrame, valid: DataFrame, since: str = RECENT_SALES_SINCE) -> DataFrame:

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from cartwright.config import UNSIGNED_DECIMAL
 from cartwright.operators import cleaning, discounts, profiling, revenue, stock
 from cartwright.operators.dedup import duplicate_keys
+from cartwright.plans.storage import read_month_store, store_by_month
 from cartwright.session import run_dir
 from cartwright.sources.store import materialize, write_table
 from cartwright.sources.tables import load_raw
@@ -42,7 +43,11 @@ def sales_report_run(spark: SparkSession, tables_dir: str, out_dir: str | None =
     out_dir = out_dir or run_dir(spark, "sales_report_run")
     raw = load_raw(spark, tables_dir)
     clean = materialize(cleaning.clean_sales(raw["sales_orders"]), spark, "clean_sales_orders", f"{out_dir}/tables/clean_sales_orders", "clean_sales_orders")
-    valid = materialize(cleaning.filter_valid_sales(clean), spark, "valid_sales", f"{out_dir}/tables/valid_sales", "valid_sales")
+    # Valid sales are stored by order month, so date cutoffs of later readers prune folders.
+    valid_path = f"{out_dir}/tables/valid_sales"
+    store_by_month(cleaning.filter_valid_sales(clean), valid_path)
+    valid = read_month_store(spark, valid_path, clean.schema)
+    valid.createOrReplaceTempView("valid_sales")
     products = materialize(cleaning.clean_products(raw["products"]), spark, "clean_products", f"{out_dir}/tables/clean_products", "clean_products")
     inventory = materialize(cleaning.clean_inventory(raw["inventory"]), spark, "clean_inventory", f"{out_dir}/tables/clean_inventory", "clean_inventory")
     reports = {

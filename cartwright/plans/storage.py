@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from cartwright.plans import inputs
 from cartwright.session import run_dir
@@ -33,7 +34,7 @@ def store_by_month(valid: DataFrame, path: str) -> None:
 
 def read_month_store(spark: SparkSession, path: str, schema) -> DataFrame:
     """Read the month-partitioned store; filters on order_month prune partitions."""
-    full = schema.add("order_month", "string")
+    full = T.StructType(list(schema.fields)).add("order_month", "string")
     return spark.read.schema(full).parquet(path)
 
 

@@ -67,3 +67,32 @@ def test_partitioned_store_job(spark):
     expected = valid.withColumn("order_month", F.date_format("order_dt", "yyyy-MM"))
     assert out.columns == expected.columns
     assert out.exceptAll(expected).count() == 0 and expected.exceptAll(out).count() == 0
+
+
+def test_recent_sales_prunes_months_of_the_store(spark, tmp_path):
+    from cartwright.operators.stock import recent_sales
+
+    valid = inputs.valid_sales(spark, data_dir("odd"))
+    path = str(tmp_path / "store")
+    store_by_month(valid, path)
+    stored = read_month_store(spark, path, valid.schema)
+    pruned = recent_sales(stored)
+    plan = pruned._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(order_month" in plan and "(order_month#" in plan
+    expected = recent_sales(valid)
+    assert pruned.exceptAll(expected).count() == 0 and expected.exceptAll(pruned).count() == 0
+
+
+def test_sales_report_run_matches_each_job(spark, tmp_path):
+    from cartwright.plans import runs
+    from cartwright.plans.catalog import find_job
+
+    tables = data_dir("odd")
+    summary = {r["report"]: r for r in runs.sales_report_run(spark, tables, str(tmp_path / "run")).collect()}
+    assert len(summary) == 14
+    for name, row in summary.items():
+        stored = spark.read.parquet(row["path"])
+        expected = find_job(name)(spark, tables)
+        assert stored.columns == expected.columns, name
+        assert stored.count() == row["rows"] == expected.count(), name
+        assert stored.exceptAll(expected).count() == 0 and expected.exceptAll(stored).count() == 0, name
