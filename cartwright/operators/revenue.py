@@ -157,6 +157,33 @@ def cancellation_rate_by_category(valid: DataFrame, products: DataFrame) -> Data
     return out.withColumn("cancel_pct", pct)
 
 
+
+def revenue_excluding_cancelled_by_category(valid: DataFrame, products: DataFrame) -> DataFrame:
+    """Gross revenue, the part of it from cancelled orders, and what remains, per raw category.
+
+    Gross revenue counts every status; this report separates the revenue of rows
+    whose standardized status is CANCELLED. Sales are summed per product before
+    the catalogue join, so repeated catalogue rows multiply as in every category
+    report. ``cancelled_revenue_pct`` is 100 x cancelled / gross, half-up to two
+    places. Largest remaining revenue first.
+    """
+    cancelled = F.col("status_clean") == "CANCELLED"
+    summary = valid.groupBy("product_id").agg(
+        _revenue().alias("revenue"), F.sum(F.when(cancelled, line_revenue())).alias("cancelled_revenue")
+    )
+    out = _with_catalogue(summary, products, "category").groupBy("category").agg(
+        F.sum("revenue").cast(MONEY).alias("gross_revenue"),
+        F.coalesce(F.sum("cancelled_revenue"), F.lit(0)).cast(MONEY).alias("cancelled_revenue"),
+    )
+    gross, lost = F.col("gross_revenue"), F.col("cancelled_revenue")
+    return out.select(
+        "category",
+        "gross_revenue",
+        "cancelled_revenue",
+        (gross - lost).cast(MONEY).alias("kept_revenue"),
+        ratio_half_up(lost * F.lit(100), gross, 2, "decimal(5,2)").alias("cancelled_revenue_pct"),
+    ).orderBy(F.desc("kept_revenue"), F.asc_nulls_first("category"))
+
 def price_vs_list_by_subcategory(valid: DataFrame, products: DataFrame) -> DataFrame:
     """Realized revenue against revenue at list price, per raw sub-category, for list prices above 0."""
     joined = _with_catalogue(per_product(valid), products, "sub_category", "base_price").where(F.col("base_price") > 0)

@@ -60,6 +60,12 @@ def cancellation_rate_by_category(spark: SparkSession, tables_dir: str) -> DataF
     return revenue.cancellation_rate_by_category(inputs.valid_sales(spark, tables_dir), inputs.clean_products(spark, tables_dir))
 
 
+
+def revenue_excluding_cancelled_by_category(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return revenue.revenue_excluding_cancelled_by_category(
+        inputs.valid_sales(spark, tables_dir), inputs.clean_products(spark, tables_dir)
+    )
+
 def price_vs_list_by_subcategory(spark: SparkSession, tables_dir: str) -> DataFrame:
     return revenue.price_vs_list_by_subcategory(inputs.valid_sales(spark, tables_dir), inputs.clean_products(spark, tables_dir))
 

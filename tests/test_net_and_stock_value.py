@@ -1,4 +1,4 @@
-"""Hand-derived answers for revenue net of discount, discount by month and stock value per warehouse country."""
+"""Hand-derived answers for net and cancelled revenue, discount by month and stock value per warehouse country."""
 
 import datetime as dt
 from decimal import Decimal as D
@@ -73,3 +73,23 @@ def test_discount_by_month(frames):
     assert rows(discounts.discount_by_month(valid)) == [
         ("2024-01", D("57.50"), D("10.00"), D("150.00"), 3, 1, 1),
     ]
+
+
+def test_revenue_excluding_cancelled_by_category(spark, frames):
+    from cartwright.operators import revenue
+
+    _, products, _ = frames
+    raw = spark.createDataFrame(
+        [
+            (1, "2024-01-01", 1, "PL", "cancelled", 2, D("10.00"), "", T0),
+            (2, "2024-01-01", 1, "PL", "Canceled", 1, D("5.00"), "", T0),
+            (3, "2024-01-01", 2, "DE", "CANCELLED", 1, D("7.77"), "", T0),
+        ],
+        SALES_ORDERS,
+    )
+    valid = cleaning.filter_valid_sales(cleaning.clean_sales(raw))
+    # Product 1 is listed twice, so Home doubles; 'Canceled' maps to OTHER and is kept.
+    assert rows(revenue.revenue_excluding_cancelled_by_category(valid, products)) == [
+        ("Home", D("50.00"), D("40.00"), D("10.00"), D("80.00")),
+        ("Tech", D("7.77"), D("7.77"), D("0.00"), D("100.00")),
+    ]
