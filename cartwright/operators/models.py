@@ -245,7 +245,9 @@ def classify_spellings(
     character edits (trimmed, lower-case) of a training spelling of the predicted
     country, found by an equi-join on that country; otherwise, and for blank
     spellings or low probabilities, the answer is 'unknown'. ``nearest_spelling``
-    and ``edits`` show the evidence.
+    and ``edits`` show the evidence. Training spellings, trimmed and lower-cased,
+    are entries of the alias lists, so each candidate meets at most as many
+    spellings as its country has aliases.
     """
     scored = IndexToString(inputCol="prediction", outputCol="_predicted", labels=labels).transform(model.transform(spellings))
     prob = F.array_max(vector_to_array("probability"))
