@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 # NULL is written as \N; an empty string is written as a quoted "".
@@ -32,11 +33,24 @@ def read_csv_export(spark: SparkSession, path: str, schema: T.StructType) -> Dat
     return spark.read.options(**READ_OPTIONS).schema(schema).csv(path)
 
 
+def fingerprint(df: DataFrame) -> tuple:
+    """Order-free summary of a DataFrame's multiset of rows, computed in one pass.
+
+    Row count plus the sums of two independent 64-bit row hashes. Each column is
+    hashed beside its NULL flag, because Spark's hashes skip NULL inputs and would
+    otherwise let a value move between neighbouring columns unnoticed. The global
+    aggregation combines partial sums per task, so no rows are shuffled.
+    """
+    cols = [x for c in df.columns for x in (F.col(c).isNull(), F.col(c))]
+    first = F.xxhash64(*cols).cast("decimal(38,0)")
+    second = F.xxhash64(F.lit("second"), *cols).cast("decimal(38,0)")
+    row = df.agg(F.count(F.lit(1)), F.coalesce(F.sum(first), F.lit(0)), F.coalesce(F.sum(second), F.lit(0))).first()
+    return tuple(row)
+
+
 def verify_same(source: DataFrame, copy: DataFrame) -> None:
-    """Raise unless both DataFrames hold the same multiset of rows."""
-    missing = source.exceptAll(copy).limit(1).count()
-    extra = copy.exceptAll(source).limit(1).count()
-    if missing or extra:
+    """Raise unless both DataFrames hold the same multiset of rows (by :func:`fingerprint`)."""
+    if fingerprint(source) != fingerprint(copy.select(*source.columns)):
         raise ValueError("the CSV round trip changed the data")
 
 

@@ -96,3 +96,24 @@ def test_sales_report_run_matches_each_job(spark, tmp_path):
         assert stored.columns == expected.columns, name
         assert stored.count() == row["rows"] == expected.count(), name
         assert stored.exceptAll(expected).count() == 0 and expected.exceptAll(stored).count() == 0, name
+
+
+def test_verify_same_catches_small_changes(spark):
+    import pytest
+
+    from cartwright.sources.csv_export import fingerprint, verify_same
+
+    base = spark.createDataFrame([(1, "a", None), (2, None, "a"), (2, None, "a")], "k int, x string, y string")
+    shuffled = spark.createDataFrame([(2, None, "a"), (1, "a", None), (2, None, "a")], "k int, x string, y string")
+    verify_same(base, shuffled.repartition(3))
+    changes = [
+        [(1, None, "a"), (2, None, "a"), (2, None, "a")],  # value moved to the neighbouring column
+        [(1, "a", None), (2, None, "a")],  # a repeated row lost
+        [(1, "a", ""), (2, None, "a"), (2, None, "a")],  # NULL became ''
+        [(1, "a", None), (2, None, "a"), (2, None, "b")],  # one value changed
+    ]
+    for rows in changes:
+        other = spark.createDataFrame(rows, "k int, x string, y string")
+        assert fingerprint(other) != fingerprint(base)
+        with pytest.raises(ValueError):
+            verify_same(base, other)
