@@ -14,6 +14,7 @@ CORE = [
     "discount_by_category", "discount_band_impact", "inventory_freshness", "inventory_health",
     "column_completeness", "null_and_empty_counts", "missing_rate", "quarantine_invalid_orders",
     "conflicting_order_versions", "top_products_by_country", "approx_distinct_products_by_country",
+    "revenue_net_of_discount", "revenue_excluding_cancelled_by_category", "discount_by_month", "stock_value_by_country",
 ]
 
 
@@ -41,14 +42,13 @@ def test_dedup_limits_before_shuffle(spark):
     assert "WindowGroupLimit" in text
 
 
-def test_category_report_aggregates_before_join(spark):
-    from cartwright.plans import inputs
-    from cartwright.operators import revenue
-
-    df = revenue.revenue_by_category(inputs.valid_sales(spark, data_dir("sf0.001")), inputs.clean_products(spark, data_dir("sf0.001")))
-    text = df._jdf.queryExecution().optimizedPlan().toString()
+@pytest.mark.parametrize(
+    "name", ["revenue_by_category", "revenue_net_of_discount", "revenue_excluding_cancelled_by_category", "discount_by_category"]
+)
+def test_category_report_aggregates_before_join(spark, name):
+    text = catalog.find_job(name)(spark, data_dir("sf0.001"))._jdf.queryExecution().optimizedPlan().toString()
     join_at = text.find("Join Inner")
-    assert join_at >= 0 and "Aggregate [product_id" in text[join_at:]
+    assert join_at >= 0 and "Aggregate [product_id" in text[join_at:], name
 
 
 def test_inventory_reads_only_needed_columns(spark):
