@@ -21,12 +21,12 @@ def choose_cuts(positions: np.ndarray, penalties: np.ndarray, window: int) -> li
     ``positions`` are the allowed cuts in ascending order, from 0 to the stream's
     length and at most ``window`` apart; ``penalties`` is the price of each. A window
     between two cuts costs its padding to ``window`` tokens, or nothing where its
-    length is a power of two, plus the penalty of its end. The best predecessor of a
+    length is a power of two (short ones for a small charge), plus the penalty of its end. The best predecessor of a
     cut minimises ``cost + position`` over a sliding range, which a monotone queue
     keeps at its head, so the work is linear in the number of allowed cuts.
     """
     at, price = positions.tolist(), penalties.tolist()
-    shorter = []
+    shorter, more = [], window // 16  # a shorter sequence still takes a place in a batch
     for size in (window // 2, window // 4):
         if size and window & (window - 1) == 0:
             found = np.searchsorted(positions, positions - size)
@@ -41,8 +41,8 @@ def choose_cuts(positions: np.ndarray, penalties: np.ndarray, window: int) -> li
         best = key[i] + window - p
         for exact in shorter:
             e = exact[j]
-            if e >= 0 and cost[e] < best:
-                i, best = e, cost[e]
+            if e >= 0 and cost[e] + more < best:
+                i, best = e, cost[e] + more
         before[j] = i
         cost[j] = best = best + price[j]
         key[j] = best = best + p
@@ -58,7 +58,7 @@ def choose_cuts(positions: np.ndarray, penalties: np.ndarray, window: int) -> li
 
 def _allowed_cuts(ids: np.ndarray, ends: np.ndarray, ends_sentence: np.ndarray, window: int, sentence_penalty: int, word_penalty: int) -> tuple[np.ndarray, np.ndarray]:
     sentences = np.flatnonzero(ends_sentence[np.minimum(ids, len(ends_sentence) - 1)]) + 1
-    grid = np.arange(0, len(ids), max(1, window // 32))
+    grid = np.arange(0, len(ids), max(1, window // 16))
     positions = np.unique(np.concatenate([grid, sentences, ends, [0, len(ids)]]))
     penalties = np.full(len(positions), word_penalty)
     penalties[np.searchsorted(positions, sentences)] = sentence_penalty

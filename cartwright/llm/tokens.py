@@ -5,13 +5,21 @@ from __future__ import annotations
 import json
 import os
 import re
+import struct
 from functools import lru_cache
 from pathlib import Path
 
 import numpy as np
 
-# A split tokenizer always starts a new piece at the last white space before a word.
-_WORD_START = re.compile(r"(?=[ \n]\S)")
+# Parts of a text that a byte-level tokenizer never joins: words of Latin letters, other runs
+# without white space, and white space up to the one character that belongs to what follows.
+_PARTS = re.compile(r"[ \n]?[A-Za-zÀ-ÖØ-öø-ʯ]++(?![^\W\d_])|[ \n]?\S+|\s+(?=[ \n]\S)|\s+\S*")
+_UNCLEAR = re.compile(r"[\x1c-\x1f]")  # white space here, but not for the tokenizer
+
+# Byte-level vocabularies write each byte as one visible character.
+_VISIBLE = [*range(33, 127), *range(161, 173), *range(174, 256)]
+_HIDDEN = {b: 256 + k for k, b in enumerate(sorted({*range(256)} - {*_VISIBLE}))}
+
 ID = np.dtype("<u4")
 
 
@@ -23,12 +31,12 @@ def default_tokenizer() -> str:
 class Encoder:
     """Encodes texts exactly as ``Tokenizer.encode`` does, without special tokens.
 
-    A byte-level tokenizer with the standard split pattern treats each word on its
-    own, so ids are kept per word and a text's ids are joined from them. Other
-    tokenizers get whole texts. ``max_words`` bounds the memory of kept words.
+    A byte-level tokenizer with the standard split pattern treats each word on its own, so
+    ids are kept per part of a text and joined from there. Other tokenizers get whole texts.
+    ``max_parts`` bounds the memory of kept parts.
     """
 
-    def __init__(self, path: str, max_words: int = 400_000) -> None:
+    def __init__(self, path: str, max_parts: int = 600_000) -> None:
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark runs a task per core already
         from tokenizers import Tokenizer
 
@@ -43,29 +51,40 @@ class Encoder:
         )
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.encode_special_tokens = True  # their names in a text are ordinary text
-        self.max_words = max_words
+        self.max_parts = max_parts
         self.known: dict[str, bytes] = {}
 
     def _encode(self, texts: list[str]) -> list[bytes]:
         found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         return [np.array(x.ids, dtype=ID).tobytes() for x in found]
 
+    def _learn(self, parts: set[str]) -> None:
+        """Keep the ids of new parts; a single word needs no splitting and goes to the model itself."""
+        words = [p for p in parts if p.removeprefix(" ").isalpha()]
+        tokenize, known = self.tokenizer.model.tokenize, self.known
+        for word in words:
+            ids = [t.id for t in tokenize(word.encode().decode("latin-1").translate(_HIDDEN))]
+            known[word] = struct.pack(f"<{len(ids)}I", *ids)
+        rest = list(parts.difference(words))
+        known.update(zip(rest, self._encode(rest), strict=True))
+
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """Little-endian unsigned 32-bit ids of each text; NULL counts as empty."""
         texts = [t or "" for t in texts]
         if not self.by_word:
             return self._encode(texts)
-        if len(self.known) > self.max_words:
-            self.known.clear()
-        known, out = self.known, []
+        out = []
         for text in texts:
-            words = _WORD_START.split(text)
-            new = list({w for w in words if w not in known})
-            if new:
-                known.update(zip(new, self._encode(new), strict=True))
-            out.append(b"".join(map(known.__getitem__, words)))
-            if len(known) > 2 * self.max_words:
-                known.clear()
+            if _UNCLEAR.search(text):
+                out += self._encode([text])
+                continue
+            parts = _PARTS.findall(text)
+            if new := set(parts).difference(self.known):
+                if len(self.known) > self.max_parts:
+                    self.known.clear()
+                    new = set(parts)
+                self._learn(new)
+            out.append(b"".join(map(self.known.__getitem__, parts)))
         return out
 
 
