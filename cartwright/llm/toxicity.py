@@ -106,7 +106,7 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, most_per_lab
     return docs.select("doc_id", "text").join(F.broadcast(picked[0].unionByName(picked[1])), "doc_id")  # at most twice most_per_label rows
 
 
-def train(docs: DataFrame, labels: DataFrame, label: str = "toxic", sizes: tuple[int, ...] = (4, 6), most_per_label: int = 1500) -> NgramClassifier:
+def train(docs: DataFrame, labels: DataFrame, label: str = "toxic", sizes: tuple[int, ...] = (4, 6), most_per_label: int = 1000) -> NgramClassifier:
     """Fit the classifier to labelled documents; tasks extract the n-grams, the bounded rest is done here.
 
     ``most_per_label`` bounds the documents used of each label. Rows without a label are
@@ -122,8 +122,8 @@ def train(docs: DataFrame, labels: DataFrame, label: str = "toxic", sizes: tuple
     rows = labelled_sample(docs, labels, label, most_per_label).mapInArrow(run, "label int, features binary").toArrow()
     found = [(np.frombuffer(x.as_buffer(), dtype="<u4"), y) for x, y in zip(rows["features"], rows["label"].to_pylist(), strict=True)]
     found.sort(key=lambda x: (len(x[0]), x[0][:64].tobytes()))  # the order of rows doesn't matter
-    owner = np.repeat(np.arange(len(found)), [len(x) for x, _ in found])
-    feature = np.concatenate([np.zeros(0, np.int64), *[x for x, _ in found]]).astype(np.int64)
+    owner = np.repeat(np.arange(len(found), dtype=np.int32), [len(x) for x, _ in found])
+    feature = np.concatenate([np.zeros(0, "<u4"), *[x for x, _ in found]])
     return fit(owner, feature, np.array([y for _, y in found], dtype=np.int64), sizes)
 
 
