@@ -111,7 +111,9 @@ class LanguageModels:
         owner, found, letters = runs(texts)
         logs = self._logs(found, ORDER)
         size = np.bincount(owner, minlength=len(texts))
-        total = np.stack([np.bincount(owner, logs[:, k], len(texts)) for k in range(len(self.languages))], axis=1)
+        total = np.zeros((len(texts), len(self.languages)))
+        for k in range(len(self.languages)):
+            total[:, k] = np.bincount(owner, logs[:, k], len(texts))
         return -total / np.maximum(size, 1)[:, None], size, letters
 
 

@@ -75,10 +75,12 @@ def fit(owner: np.ndarray, feature: np.ndarray, labels: np.ndarray, sizes: tuple
     weights = np.zeros(FEATURES, dtype=np.float32)
     if labels.sum() in (0, len(labels)):
         return NgramClassifier(weights, float(np.log(share / (1 - share))), sizes)
-    inside = np.bincount(feature[positive], minlength=FEATURES) + 1.0
-    outside = np.bincount(feature[~positive], minlength=FEATURES) + 1.0
+    inside = np.bincount(feature[positive], minlength=FEATURES).astype(np.float32) + 1
+    outside = np.bincount(feature[~positive], minlength=FEATURES).astype(np.float32) + 1
     ratio = np.log(inside / (labels.sum() + 2)) - np.log(outside / (len(labels) - labels.sum() + 2))
-    telling = np.argsort(-np.abs(ratio) * np.sqrt(np.where(ratio > 0, inside, outside / 10)), kind="stable")[:most_features]
+    strength = np.abs(ratio) * np.sqrt(np.where(ratio > 0, inside, outside / 10))
+    telling = np.sort(np.argpartition(-strength, most_features)[:most_features])
+    del inside, outside, strength, positive
     column = np.full(FEATURES, -1)
     column[telling] = np.arange(len(telling))
     used = column[feature] >= 0
