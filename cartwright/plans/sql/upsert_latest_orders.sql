@@ -1,5 +1,5 @@
 WITH latest AS (
-    SELECT * EXCLUDE (rn),
+    SELECT *,
            row_number() OVER (
                PARTITION BY order_id
                ORDER BY ingested_at DESC NULLS LAST, order_date ASC NULLS LAST, product_id ASC NULLS LAST,

@@ -24,19 +24,26 @@ from pyspark.sql import types as T
 
 from cartwright.operators.latest import RAW_COLUMNS
 from cartwright.schemas import SALES_ORDERS
+from cartwright.sources.tables import table_path
+
+
+def table_feed(spark: SparkSession, tables_dir: str, name: str = "sales_orders") -> DataFrame:
+    """A stored raw table as a stream, whether it is one Parquet file or a folder of part files.
+
+    Spark takes a plain path for a folder; a pattern, here one that only the table's own name
+    matches, may name either.
+    """
+    return read_feed(spark, f"{table_path(tables_dir, name)[:-1]}[t]")
 
 
 def read_feed(
     spark: SparkSession,
     source_dir: str,
-    file_glob: str | None = None,
     max_files_per_trigger: int | None = None,
     schema: T.StructType = SALES_ORDERS,
 ) -> DataFrame:
     """The raw order feed as a stream of Parquet files arriving in ``source_dir``, explicit schema."""
     reader = spark.readStream.schema(schema)
-    if file_glob:
-        reader = reader.option("pathGlobFilter", file_glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.parquet(source_dir)

@@ -15,7 +15,7 @@ from cartwright.streaming.feed import (
     first_arrivals,
     new_first_rows,
     read_batches,
-    read_feed,
+    table_feed,
     run_until_caught_up,
     write_batch,
 )
@@ -46,7 +46,7 @@ def clean_first_arrivals(feed: DataFrame, sink: str, checkpoint: str) -> None:
 def stream_clean_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stream the order feed into a standardized table where the first arrival per order wins."""
     base = run_dir(spark, "stream_clean_sales")
-    feed = read_feed(spark, tables_dir, "sales_orders.parquet")
+    feed = table_feed(spark, tables_dir)
     clean_first_arrivals(feed, f"{base}/sink", f"{base}/checkpoint")
     return read_batches(spark, f"{base}/sink", CLEAN_SALES_ORDERS).drop("batch_id")
 
@@ -88,7 +88,7 @@ def revenue_by_day_stream(feed: DataFrame, sink: str, checkpoint: str) -> None:
 
 def stream_revenue_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
     base = run_dir(spark, "stream_revenue_by_day")
-    feed = read_feed(spark, tables_dir, "sales_orders.parquet")
+    feed = table_feed(spark, tables_dir)
     revenue_by_day_stream(feed, f"{base}/sink", f"{base}/checkpoint")
     return _latest_snapshot(spark, f"{base}/sink", DAILY, 1 << 62)
 
@@ -146,7 +146,7 @@ def weekly_on_time_stream(feed: DataFrame, sink: str, checkpoint: str, on_time_d
 
 def stream_weekly_revenue_on_time(spark: SparkSession, tables_dir: str) -> DataFrame:
     base = run_dir(spark, "stream_weekly_revenue_on_time")
-    feed = read_feed(spark, tables_dir, "sales_orders.parquet")
+    feed = table_feed(spark, tables_dir)
     weekly_on_time_stream(feed, f"{base}/sink", f"{base}/checkpoint")
     out = _latest_snapshot(spark, f"{base}/sink", WEEKLY, 1 << 62)
     return out.select("week_start", F.coalesce("orders", F.lit(0)).cast("bigint").alias("orders"),
@@ -192,6 +192,6 @@ def current_alerts(spark: SparkSession, sink: str) -> DataFrame:
 
 def stream_duplicate_order_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
     base = run_dir(spark, "stream_duplicate_order_alerts")
-    feed = read_feed(spark, tables_dir, "sales_orders.parquet")
+    feed = table_feed(spark, tables_dir)
     duplicate_alerts_stream(feed, f"{base}/sink", f"{base}/checkpoint")
     return current_alerts(spark, f"{base}/sink")

@@ -4,16 +4,38 @@ from __future__ import annotations
 
 import datetime as dt
 import math
+import tempfile
 from decimal import Decimal
+from functools import cache
 
 import duckdb
+from pyspark.sql import SparkSession
 
+from cartwright.operators.cleaning import clean_inventory, clean_products, standardize_sales
+from cartwright.plans.reference_sql import CLEANED_TABLES
+from cartwright.sources.tables import load_raw
 
-def duck_rows(tables_dir: str, sql: str) -> tuple[list[str], list[tuple]]:
+
+@cache
+def cleaned_tables(spark: SparkSession, tables_dir: str) -> dict[str, str]:
+    """Folders of the cleaned tables that reference SQL starts from.
+
+    The cleaning functions have tests of their own with expected values derived by hand.
+    """
+    raw, folder = load_raw(spark, tables_dir), tempfile.mkdtemp(prefix="cartwright-cleaned-")
+    cleaned = standardize_sales(raw["sales_orders"]), clean_products(raw["products"]), clean_inventory(raw["inventory"])
+    for name, df in zip(CLEANED_TABLES, cleaned, strict=True):
+        df.write.parquet(f"{folder}/{name}")
+    return {name: f"{folder}/{name}/*.parquet" for name in CLEANED_TABLES}
+
+
+def duck_rows(spark: SparkSession, tables_dir: str, sql: str) -> tuple[list[str], list[tuple]]:
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
     for name in ("sales_orders", "products", "inventory"):
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{tables_dir}/{name}.parquet')")
+    for name, files in cleaned_tables(spark, tables_dir).items():
+        con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{files}')")
     cur = con.execute(sql)
     cols = [d[0] for d in cur.description]
     return cols, cur.fetchall()
@@ -52,7 +74,7 @@ def spark_rows(df) -> list[tuple]:
 
 
 def assert_same(spark_df, tables_dir: str, sql: str) -> None:
-    cols, drows = duck_rows(tables_dir, sql)
+    cols, drows = duck_rows(spark_df.sparkSession, tables_dir, sql)
     assert list(spark_df.columns) == cols, (spark_df.columns, cols)
     s = normalized(spark_rows(spark_df))
     d = normalized(drows)

@@ -105,3 +105,10 @@ def test_rerun_after_completion_adds_nothing(spark, tmp_path, job):
     first = read_batches(spark, sink, CLEAN_SALES_ORDERS).count()
     job(read_feed(spark, feed_dir, max_files_per_trigger=2), sink, ckpt)
     assert read_batches(spark, sink, CLEAN_SALES_ORDERS).count() == first
+
+
+def test_feed_reads_a_file_or_a_folder_of_parts(spark, tmp_path):
+    whole = data_dir("sf0.001")
+    spark.read.parquet(f"{whole}/sales_orders.parquet").repartition(3).write.parquet(str(tmp_path / "sales_orders.parquet"))
+    days = [sorted(map(tuple, jobs.stream_revenue_by_day(spark, d).collect()), key=str) for d in (whole, str(tmp_path))]
+    assert days[0] and days[0] == days[1]
