@@ -124,20 +124,26 @@ def seasonal_trend_forecast(history: DataFrame, key: str = "category", horizon:
 # -- order anomalies -----------------------------------------------------------------
 
 
+#: Spread of log prices within a product, before its own orders say more.
+USUAL_PRICE_SPREAD = 0.1
+
+
 def _robust_stats(df: DataFrame, keys: list[str], col: str, prefix: str) -> DataFrame:
-    """Per key: approximate median, count, median absolute deviation and mean absolute deviation of ``col``."""
-    med = df.groupBy(*keys).agg(
-        F.percentile_approx(col, 0.5, 1_000).alias(f"{prefix}_median"), F.count(F.lit(1)).alias(f"{prefix}_n")
-    )
-    dev = df.join(med, keys)
-    mad = dev.groupBy(*keys).agg(
-        F.percentile_approx(F.abs(F.col(col) - F.col(f"{prefix}_median")), 0.5, 1_000).alias(f"{prefix}_mad"),
-        F.avg(F.abs(F.col(col) - F.col(f"{prefix}_median"))).alias(f"{prefix}_meandev"),
+    """Per key: median, count, median absolute deviation and mean absolute deviation of ``col``.
+
+    Rows are first counted per key and value, so a product with very many orders is small
+    before its values are brought together.
+    """
+    values = df.groupBy(*keys, col).agg(F.count(F.lit(1)).alias("n"))
+    med = values.groupBy(*keys).agg(F.percentile(col, 0.5, F.col("n")).alias(f"{prefix}_median"), F.sum("n").alias(f"{prefix}_n"))
+    away = F.abs(F.col(col) - F.col(f"{prefix}_median"))
+    mad = values.join(med, keys).groupBy(*keys).agg(
+        F.percentile(away, 0.5, F.col("n")).alias(f"{prefix}_mad"), (F.sum(away * F.col("n")) / F.sum("n")).alias(f"{prefix}_meandev")
     )
     return med.join(mad, keys)
 
 
-def flag_order_anomalies(orders: DataFrame, threshold: float = 6.0, min_orders: int = 30) -> DataFrame:
+def flag_order_anomalies(orders: DataFrame, threshold: float = 6.0, prior_orders: int = 30) -> DataFrame:
     """Orders whose quantity or unit price is far from what is normal for their product.
 
     Quantities are heavy-tailed (mostly 1-10, some up to 100), so both measures
@@ -145,9 +151,10 @@ def flag_order_anomalies(orders: DataFrame, threshold: float = 6.0, min_orders:
     the product's approximate median; spread is the median absolute deviation
     (mean absolute deviation when that is 0, never below 0.05). The robust score
     is 0.6745 * |x - median| / spread and scores above ``threshold`` flag the
-    order. Products with fewer than ``min_orders`` scored orders use the medians
-    over all orders for quantity and are not scored on price. Zero, negative
-    and missing quantities or prices are flagged as invalid without scoring.
+    order. What is normal for a product is blended with what is normal over all
+    orders as if ``prior_orders`` further orders had shown it, so products with few
+    orders are scored too. Zero, negative and missing quantities or prices are flagged
+    as invalid without scoring.
     """
     lq = F.log1p(F.col("quantity").cast("double"))
     lp = F.log(F.col("unit_price").cast("double"))
@@ -162,11 +169,14 @@ def flag_order_anomalies(orders: DataFrame, threshold: float = 6.0, min_orders:
         return F.greatest(raw, F.lit(0.05))
 
     joined = orders.join(per_product, "product_id", "left")
-    small = F.coalesce(F.col("q_n"), F.lit(0)) < min_orders
-    q_med = F.when(small, overall).otherwise(F.col("q_median"))
-    q_spread = F.when(small, F.greatest(overall_dev, F.lit(0.05))).otherwise(spread("q"))
-    q_score = F.lit(0.6745) * F.abs(lq - q_med) / q_spread
-    p_score = F.when(~small, F.lit(0.6745) * F.abs(lp - F.col("p_median")) / spread("p"))
+    orders_seen = F.greatest(F.coalesce(F.col("q_n"), F.lit(0)) - 2, F.lit(0))  # two orders can't tell which of them is odd
+
+    def blended(own: Column, usual: Column) -> Column:
+        return (orders_seen * F.coalesce(own, F.lit(0.0)) + prior_orders * usual) / (orders_seen + prior_orders)
+
+    q_med = blended(F.col("q_median"), overall)
+    q_score = F.lit(0.6745) * F.abs(lq - q_med) / blended(spread("q"), F.greatest(overall_dev, F.lit(0.05)))
+    p_score = F.lit(0.6745) * F.abs(lp - F.col("p_median")) / blended(spread("p"), F.lit(USUAL_PRICE_SPREAD))
     invalid = ~F.coalesce(ok, F.lit(False))
     reason = (
         F.when(invalid, "invalid_value")

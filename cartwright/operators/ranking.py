@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cartwright.session import shared_dir
+
 
 def global_rank_and_running_sum(
     df: DataFrame, order_by: Sequence[Column], value: str, partitions: int | None = None
@@ -21,6 +23,7 @@ def global_rank_and_running_sum(
     offsets. ``order_by`` must be a total order (break ties with a unique column).
     """
     spark = df.sparkSession
+    shared_dir(spark)  # checkpoints need a folder
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     tagged = df.repartitionByRange(n, *order_by).withColumn("_part", F.spark_partition_id()).checkpoint()
     local = Window.partitionBy("_part").orderBy(*order_by)

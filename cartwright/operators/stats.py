@@ -19,7 +19,7 @@ class TrimResult:
     upper_bound: float | None
 
 
-def three_sigma_trim(df: DataFrame, col: str, k: int = 3, max_rounds: int = 10_000) -> TrimResult:
+def three_sigma_trim(df: DataFrame, col: str, k: int = 3) -> TrimResult:
     """Repeatedly drop integer values farther than ``k`` population standard deviations from the mean.
 
     The column is first reduced to (value, count) pairs by one distributed
@@ -36,7 +36,7 @@ def three_sigma_trim(df: DataFrame, col: str, k: int = 3, max_rounds: int = 10_0
         lo = hi = None
         rounds = 0
         mean = sd = None
-        for _ in range(max_rounds):
+        while True:
             kept = hist if lo is None else hist.where(F.col("v").between(lo, hi))
             row = kept.agg(
                 F.sum("c").alias("n"),
@@ -64,7 +64,6 @@ def three_sigma_trim(df: DataFrame, col: str, k: int = 3, max_rounds: int = 10_0
             lo = new_lo if lo is None else max(lo, new_lo)
             hi = new_hi if hi is None else min(hi, new_hi)
             rounds += 1
-        raise RuntimeError("trimming did not settle")
     finally:
         hist.unpersist()
 

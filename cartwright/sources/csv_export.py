@@ -23,14 +23,21 @@ CSV_OPTIONS = {
 READ_OPTIONS = {**CSV_OPTIONS, "emptyValue": "", "multiLine": "true", "mode": "FAILFAST"}
 
 
+def _texts(df: DataFrame, pattern: str, by: str) -> DataFrame:
+    return df.withColumns({f.name: F.regexp_replace(f.name, pattern, by) for f in df.schema if isinstance(f.dataType, T.StringType)})
+
+
 def export_csv(df: DataFrame, path: str) -> None:
-    """Write ``df`` as a CSV folder with a header line, keeping NULL apart from '' and spaces intact."""
-    df.write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
+    """Write ``df`` as a CSV folder with a header line, keeping NULL apart from '' and spaces intact.
+
+    Text that looks like the NULL mark gets one more backslash, which reading takes off again.
+    """
+    _texts(df, r"^(\\+N)\z", r"\\$1").write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
 
 
 def read_csv_export(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read a folder written by :func:`export_csv` back with the given schema."""
-    return spark.read.options(**READ_OPTIONS).schema(schema).csv(path)
+    return _texts(spark.read.options(**READ_OPTIONS).schema(schema).csv(path), r"^\\(\\+N)\z", "$1")
 
 
 def fingerprint(df: DataFrame) -> tuple:

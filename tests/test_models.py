@@ -94,3 +94,12 @@ def test_segments(spark):
     counts = {r[0]: r[1] for r in out.groupBy("volume_segment").count().collect()}
     assert counts.get("fast mover", 0) >= counts.get("slow mover", 0) * 0.8
     assert out.where("list_price IS NULL AND price_segment <> 'unknown'").count() == 0
+
+
+@pytest.mark.parametrize("orders", [5, 29, 30])
+def test_wild_price_is_flagged_however_few_orders_a_product_has(spark, orders):
+    rows = [(i, 1 + i // orders, 2, 10.0 + i % 3) for i in range(orders * 3)]
+    rows[0] = (0, 1, 2, 90_000.0)
+    sales = spark.createDataFrame(rows, "order_id long, product_id long, quantity int, unit_price double")
+    flagged = models.flag_order_anomalies(sales).where("reason = 'price_outlier'").collect()
+    assert [r.order_id for r in flagged] == [0]

@@ -117,3 +117,10 @@ def test_verify_same_catches_small_changes(spark):
         assert fingerprint(other) != fingerprint(base)
         with pytest.raises(ValueError):
             verify_same(base, other)
+
+
+def test_csv_keeps_text_that_looks_like_the_null_mark(spark, tmp_path):
+    rows = [(1, "\\N"), (2, "\\\\N"), (3, None), (4, ""), (5, "\\N\n"), (6, "N")]
+    df = spark.createDataFrame(rows, "id long, label string")
+    copy = export_and_verify(df, str(tmp_path / "csv"))
+    assert sorted(map(tuple, copy.collect())) == rows
