@@ -4,9 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cartwright.operators import cleaning
+from cartwright.operators import catalogue, cleaning
 from cartwright.plans import inputs
 from cartwright.sources.store import materialize
+from cartwright.sources.tables import read_table
 
 
 def clean_sales_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -35,3 +36,8 @@ def clean_inventory(spark: SparkSession, tables_dir: str) -> DataFrame:
 def enriched_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Valid sales joined to every catalogue row of their product, with line revenue."""
     return cleaning.sales_with_products(inputs.valid_sales(spark, tables_dir), inputs.clean_products(spark, tables_dir))
+
+
+def product_master(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One catalogue record per product with unified labels; written as a table and published as ``product_master``."""
+    return materialize(catalogue.product_master(read_table(spark, tables_dir, "products")), spark, "product_master", view="product_master")

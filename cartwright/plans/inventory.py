@@ -4,9 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cartwright.operators import stock
+from cartwright.operators import catalogue, stock
 from cartwright.plans import inputs
 from cartwright.sources.store import materialize
+from cartwright.sources.tables import load_raw
 
 
 def recent_units_by_product_country(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -55,3 +56,9 @@ def unmapped_warehouse_spellings(spark: SparkSession, tables_dir: str) -> DataFr
 
 def stock_value_by_country(spark: SparkSession, tables_dir: str) -> DataFrame:
     return stock.stock_value_by_country(inputs.clean_inventory(spark, tables_dir), inputs.clean_products(spark, tables_dir))
+
+
+def stock_value_by_category(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stock on hand valued at list price per catalogue category, to see where capital sits."""
+    raw = load_raw(spark, tables_dir)
+    return catalogue.stock_value_by_category(raw["inventory"], raw["products"])
