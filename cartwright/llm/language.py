@@ -2,7 +2,8 @@
 
 Each language has an interpolated Kneser-Ney model over runs of five characters. A run is a
 64-bit number, the models of all languages share one sorted array of runs per length, and a
-text goes to the language in which it has the lowest cross-entropy per character.
+text goes to the language in which it has the lowest cross-entropy per character. Models too
+large for memory stay a table of counts, and texts meet them in joins with the same result.
 """
 
 from __future__ import annotations
@@ -13,9 +14,11 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cartwright.sources.store import materialize
+
 ORDER = 5
 _BITS = 12  # of a character in a run; rarer scripts share codes
 _DISCOUNT = 0.75
@@ -117,11 +120,71 @@ class LanguageModels:
         return -total / np.maximum(size, 1)[:, None], size, letters
 
 
-def train(docs: DataFrame, most_runs: int = 1_000_000) -> LanguageModels:
+@dataclass
+class StoredModels:
+    """The same models as a stored table of ``counts`` (lang, run, n), for any number of runs."""
+
+    languages: list[str]
+    counts: DataFrame
+
+    def logs(self, asked: DataFrame) -> DataFrame:
+        """``run`` and ``logs``, an array by language, for each distinct run of ``asked``."""
+        levels = [self.counts]
+        for order in range(ORDER - 1, 0, -1):
+            levels.append(levels[-1].groupBy("lang", _end(order).alias("run")).agg(F.count("*").alias("n")))
+        spark = asked.sparkSession
+        languages = spark.createDataFrame([(x,) for x in self.languages], "lang string")
+        asked = materialize(asked.select("run").where("run is not null").distinct(), spark, "asked_runs")
+        floor = 1 / max(2, levels[-1].select("run").distinct().count())
+        shorter = None
+        for order, counts in enumerate(reversed(levels), 1):
+            before = F.shiftright("run", _BITS).alias("context")
+            contexts = counts.groupBy("lang", before).agg(F.sum("n").alias("total"), F.count("*").alias("kinds"))
+            chances = asked.select(_end(order).alias("run")).distinct().crossJoin(F.broadcast(languages))  # a row per language
+            chances = chances.withColumns({"context": before, "end": _end(order - 1)}).join(counts, ["lang", "run"], "left").join(contexts, ["lang", "context"], "left")
+            chances = chances.withColumn("rest", F.lit(floor)) if shorter is None else chances.join(shorter, ["lang", "end"])
+            seen = F.greatest(F.col("n") - _DISCOUNT, F.lit(0.0)) / F.col("total")
+            chance = F.coalesce(seen, F.lit(0.0)) + F.coalesce(_DISCOUNT * F.col("kinds") / F.col("total"), F.lit(1.0)) * F.col("rest")
+            found = materialize(chances.select("lang", "run", chance.alias("chance")), spark, "run_chances")
+            shorter = found.select("lang", F.col("run").alias("end"), F.col("chance").alias("rest"))
+        by_language = [F.max(F.when(F.col("lang") == x, F.log("chance"))) for x in self.languages]
+        return found.groupBy("run").agg(F.array(*by_language).alias("logs"))
+
+    def cross_entropy(self, docs: DataFrame) -> DataFrame:
+        """doc_id, entropy (an array by language), size and letters for each row of ``docs``."""
+
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                for low in range(0, len(batch), 500):
+                    part = batch.slice(low, 500)
+                    owner, found, letters = runs(part["text"].to_pylist())
+                    size = np.bincount(owner, minlength=len(part))
+                    order = np.lexsort((found, owner))
+                    owner, found = owner[order], found[order]
+                    first = np.flatnonzero(np.r_[True, (owner[1:] != owner[:-1]) | (found[1:] != found[:-1])][: len(owner)])
+                    times = np.diff(np.r_[first, len(owner)])
+                    empty = np.flatnonzero(size == 0)  # texts without runs keep their row
+                    text = np.r_[owner[first], empty]
+                    run = pa.array(np.r_[found[first], np.zeros(len(empty), dtype=np.int64)], mask=np.arange(len(text)) >= len(first))
+                    rows = part.select(["row", "doc_id"]).take(pa.array(text))
+                    yield pa.record_batch({"row": rows["row"], "doc_id": rows["doc_id"], "size": pa.array(size[text]), "letters": pa.array(letters[text]), "run": run, "times": pa.array(np.r_[times, np.zeros(len(empty), dtype=np.int64)])})
+
+        rows = docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", "text")
+        pieces = materialize(rows.mapInArrow(run, "row long, doc_id long, size long, letters long, run long, times long"), docs.sparkSession, "text_runs")
+        total = [F.coalesce(-F.sum(F.col("times") * F.col("logs")[k]), F.lit(0.0)) / F.greatest("size", F.lit(1)) for k in range(len(self.languages))]
+        return pieces.join(self.logs(pieces), "run", "left").groupBy("row", "doc_id", "size", "letters").agg(F.array(*total).alias("entropy")).drop("row")
+
+
+def _end(order: int) -> Column:
+    """The last ``order`` characters of a run."""
+    return F.col("run").bitwiseAND(F.lit((1 << _BITS * order) - 1))
+
+
+def train(docs: DataFrame, most_in_memory: int = 1_000_000) -> LanguageModels | StoredModels:
     """Count the runs of every document that has a text and a ``lang``, and build the models.
 
-    Tasks add up counts before they are shuffled. The models keep the ``most_runs`` most
-    frequent runs over all languages, which bounds their size for any corpus.
+    Tasks add up counts before they are shuffled. Every counted run is kept: up to
+    ``most_in_memory`` of them, over all languages, make models in memory, more stay a table.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -150,16 +213,19 @@ def train(docs: DataFrame, most_runs: int = 1_000_000) -> LanguageModels:
 
     known = docs.select("lang", "text").where("lang is not null and text is not null")
     counts = known.mapInArrow(run, "lang string, run long, n long").groupBy("lang", "run").agg(F.sum("n").alias("n"))
-    top = counts.orderBy(F.desc("n"), "lang", "run").limit(most_runs).toArrow()
-    languages = sorted(set(top["lang"].to_pylist()))
-    found, place = np.unique(top["run"].to_numpy(), return_inverse=True)
+    counts = materialize(counts, docs.sparkSession, "language_runs")
+    if counts.count() > most_in_memory:
+        return StoredModels(sorted(r.lang for r in counts.select("lang").distinct().collect()), counts)
+    rows = counts.toArrow()
+    languages = sorted(set(rows["lang"].to_pylist()))
+    found, place = np.unique(rows["run"].to_numpy(), return_inverse=True)
     table = np.zeros((len(found), len(languages)))
     column = {lang: k for k, lang in enumerate(languages)}
-    table[place, [column[x] for x in top["lang"].to_pylist()]] = top["n"].to_numpy()
+    table[place, [column[x] for x in rows["lang"].to_pylist()]] = rows["n"].to_numpy()
     return LanguageModels(languages, found, table)
 
 
-def identify(docs: DataFrame, models: LanguageModels, limits: dict[str, float] | None = None) -> DataFrame:
+def identify(docs: DataFrame, models: LanguageModels | StoredModels, limits: dict[str, float] | None = None) -> DataFrame:
     """doc_id, language, score and cross_entropy for each row of ``docs``, and whether it is ``accepted``.
 
     ``language`` is ``und`` for texts that are NULL or have no letter, and where no language was
@@ -167,29 +233,35 @@ def identify(docs: DataFrame, models: LanguageModels, limits: dict[str, float] |
     if its cross-entropy is within the language's entry in ``limits`` (see ``calibrate``).
     Repeated rows are kept, other columns are ignored, an empty table gives no rows.
     """
-    shared = docs.sparkSession.sparkContext.broadcast((models, limits or {}))
+    stored = isinstance(models, StoredModels)
+    languages, limits = models.languages, limits or {}
+    shared = None if stored else docs.sparkSession.sparkContext.broadcast(models)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        models, limits = shared.value
-        names = np.array([*models.languages, "und"], dtype=object)
+        names = np.array([*languages, "und"], dtype=object)
         for batch in batches:
             for low in range(0, len(batch), 500):
                 part = batch.slice(low, 500)
-                entropy, size, letters = models.cross_entropy(part["text"].to_pylist())
-                if not models.languages:
+                if stored:
+                    entropy = part["entropy"].flatten().to_numpy().reshape(len(part), -1)
+                    size, letters = part["size"].to_numpy(), part["letters"].to_numpy()
+                else:
+                    entropy, size, letters = shared.value.cross_entropy(part["text"].to_pylist())
+                if not languages:
                     entropy = np.zeros((len(part), 1))
                 best = entropy.argmin(axis=1)
                 least = entropy[np.arange(len(part)), best]
                 score = 1 / np.exp(np.minimum((least[:, None] - entropy) * size[:, None], 0)).sum(axis=1)
-                unknown = (letters == 0) | (not models.languages)
-                best[unknown], score[unknown] = len(models.languages), 0.0
+                unknown = (letters == 0) | (not languages)
+                best[unknown], score[unknown] = len(languages), 0.0
                 accepted = ~unknown & (least <= np.array([limits.get(x, np.inf) for x in names])[best])
                 yield pa.record_batch({"doc_id": part["doc_id"], "language": pa.array(names[best], pa.string()), "score": pa.array(score), "cross_entropy": pa.array(least), "accepted": pa.array(accepted)})
 
-    return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, language string, score double, cross_entropy double, accepted boolean")
+    texts = models.cross_entropy(docs) if stored else docs.select("doc_id", "text")
+    return texts.mapInArrow(run, "doc_id long, language string, score double, cross_entropy double, accepted boolean")
 
 
-def calibrate(docs: DataFrame, models: LanguageModels, share: float = 0.995) -> dict[str, float]:
+def calibrate(docs: DataFrame, models: LanguageModels | StoredModels, share: float = 0.995) -> dict[str, float]:
     """For each language the cross-entropy that ``share`` of the given documents in it stay within."""
     found = identify(docs, models).where("language <> 'und'").groupBy("language")
     return {r[0]: r[1] for r in found.agg(F.percentile_approx("cross_entropy", share, 1000)).collect()}  # a row per language

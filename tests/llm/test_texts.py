@@ -146,6 +146,19 @@ def test_languages(spark):
     assert language.identify(docs, language.train(docs.limit(0))).where("language <> 'und'").isEmpty()
 
 
+def test_languages_keep_every_run_beyond_memory(spark):
+    rng, words = random.Random(2), {"en": "the of and river stone where house".split(), "fr": "où le maison rivière être dans une".split()}
+    rows = [(i, " ".join(rng.choice(words["fr" if i % 50 == 0 else "en"]) for _ in range(8)), "fr" if i % 50 == 0 else "en") for i in range(300)]
+    docs = spark.createDataFrame([*rows, (0, rows[0][1], "fr"), (900, None, None), (901, "12 !", None), (902, "a", None), (None, "xyzzy où", None)], "doc_id long, text string, lang string")
+    small, large = language.train(docs), language.train(docs, 20)
+    assert isinstance(large, language.StoredModels) and large.languages == small.languages == ["en", "fr"]
+    order = lambda r: (r.doc_id is None, r.doc_id)
+    one, two = (sorted(language.identify(docs, m, language.calibrate(docs, m)).collect(), key=order) for m in (small, large))
+    assert [(r.doc_id, r.language) for r in one] == [(r.doc_id, r.language) for r in two]
+    assert np.allclose([(r.score, r.cross_entropy) for r in one], [(r.score, r.cross_entropy) for r in two], atol=1e-4)
+    assert all(r.language == ("fr" if r.doc_id % 50 == 0 else "en") for r in two if r.doc_id is not None and r.doc_id < 300)
+
+
 def test_legacy_archives_become_warc(spark, tmp_path):
     # Both archives are made up for this test.
     page = b"<html>" + b"x" * 200
