@@ -58,7 +58,7 @@ def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs = corpus_table(spark, tables_dir, "documents")
     learned = docs.where(fold(3) != 1)
     models = language.train(learned)
-    limits = language.calibrate(learned.where(F.pmod(F.xxhash64("doc_id"), F.lit(20)) == 0), models)
+    limits = language.calibrate(learned, models)
     found = language.identify(docs, models, limits)
     return found.select("doc_id", (fold(3) == 1).alias("held_out"), F.col("language").alias("lang_pred"), "score", "accepted")
 

@@ -12,7 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from cartwright.llm import archives, language, packing, personal_data, quality, token_files, toxicity
+from cartwright.llm import archives, jobs, language, packing, personal_data, quality, token_files, toxicity
 from cartwright.llm.tokens import Encoder, default_tokenizer
 
 TEXTS = [None, "", "Hi.", "a\t\n  b ½²x 'tis it's <|endoftext|> 中文\x1c", "Word one. " * 900, "x" * 30_000, "Hi."]
@@ -159,6 +159,20 @@ def test_languages_keep_every_run_beyond_memory(spark):
     assert all(r.language == ("fr" if r.doc_id % 50 == 0 else "en") for r in two if r.doc_id is not None and r.doc_id < 300)
 
 
+def test_rare_languages_reject_strange_texts(spark, tmp_path):
+    # The last text is made up for this test: letters of the rare language in no order of its own.
+    rng, words = random.Random(3), {"en": "the of and river stone where house".split(), "fr": "où le maison rivière être dans une".split()}
+    ids = spark.range(400).select(F.col("id").alias("doc_id")).select("doc_id", jobs.fold(3).alias("fold"), F.pmod(F.xxhash64("doc_id"), F.lit(20)).alias("part")).collect()
+    rare = [r.doc_id for r in ids if r.fold != 1 and r.part != 0][:6]
+    strange = next(r.doc_id for r in ids if r.fold == 1)
+    rows = [(r.doc_id, lang, " ".join(rng.choice(words[lang]) for _ in range(30))) for r in ids if r.doc_id != strange for lang in ["fr" if r.doc_id in rare else "en"]]
+    rows.append((strange, None, "èèrêù ùêrèè êêùù èùêè ùùèê où"))
+    spark.createDataFrame(rows, "doc_id long, lang string, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    found = {r.doc_id: r for r in jobs.document_languages(spark, str(tmp_path)).collect()}
+    assert (found[strange].lang_pred, found[strange].accepted) == ("fr", False)
+    assert all(found[i].lang_pred == "fr" and found[i].accepted for i in rare)
+
+
 def test_legacy_archives_become_warc(spark, tmp_path):
     # Both archives are made up for this test.
     page = b"<html>" + b"x" * 200
