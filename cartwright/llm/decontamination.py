@@ -1,18 +1,16 @@
-"""Documents that quote benchmark items, also with some words changed, added or left out.
-
-The items' pairs of neighbouring words are the symbols. For each repetition a random walk
-reads symbols from a starting word and, by a random bit of the step and the symbol, either
-stays or moves on; texts a few edits apart then mostly show the same symbol at the same
-step. Two sampled steps form a key, and a window starting at any word of a document becomes
-a candidate for every item with its key. Half of the repetitions read backwards from an
-item's end. An exact edit distance over whole words decides about each candidate.
+"""Documents that quote benchmark items, also with some words or characters changed, added or left out.
+
+Edits cut an item into unchanged runs, so a quote shares at least one run of words with its
+item, the longer the fewer edits there are. Every place where a text has such a run becomes a
+candidate, and an exact edit distance over whole words decides about it. Misspelt quotes are
+looked for by runs of characters: the part of the item around a shared run is compared first,
+for many candidates at once, and an exact edit distance over characters decides about the rest.
 """
 
 from __future__ import annotations
 
 import re
 from collections.abc import Iterator
-from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -22,6 +20,9 @@ from pyspark.sql import functions as F
 from cartwright.sources.store import materialize
 
 _WORD = re.compile(r"\w+")
+_WORD_RUN, _CHAR_RUN = 3, 8  # longest runs that are looked up
+_PART = 32  # characters compared at once, the bits of a number
+_CODES = 128  # characters with equal codes count as equal in the first comparison, which loses no quote
 
 
 def words_of(text: str | None) -> list[str]:
@@ -52,137 +53,182 @@ def edit_search(item: list[int], text: list[int]) -> tuple[int, int]:
     return best, end
 
 
-@dataclass
-class Repetition:
-    """One random walk and the two steps whose symbols make the key."""
+class RunIndex:
+    """Where items, as arrays of positive numbers, have each run of ``length``."""
+
+    def __init__(self, items: list[tuple[int, np.ndarray]], length: int) -> None:
+        self.length = length
+        found = [(self._hashes(x), k) for k, x in items]
+        hashes = np.concatenate([h for h, _ in found])
+        order = np.argsort(hashes, kind="stable")
+        self.hashes = hashes[order]
+        self.items = np.repeat([k for _, k in found], [len(h) for h, _ in found])[order]
+        self.offsets = np.concatenate([np.arange(len(h)) for h, _ in found])[order]
+        self.known = np.zeros(1 << 22, dtype=bool)
+        self.known[self.hashes >> np.uint64(42)] = True
+
+    def _hashes(self, symbols: np.ndarray) -> np.ndarray:
+        size = max(0, len(symbols) - self.length + 1)
+        found = np.zeros(size, dtype=np.uint64)
+        for k in range(self.length):
+            found *= np.uint64(0x9E3779B97F4A7C15)
+            found += symbols[k : k + size].astype(np.uint64)
+        return found * np.uint64(0xD6E8FEB86659FD93)
+
+    def find(self, symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Places of ``symbols`` with a run of an item, the item, and the run's place in it."""
+        hashes = self._hashes(symbols)
+        at = np.flatnonzero(self.known[hashes >> np.uint64(42)])
+        low = np.searchsorted(self.hashes, hashes[at])
+        low[low == len(self.hashes)] = 0
+        same = self.hashes[low] == hashes[at]
+        at, low = at[same], low[same]
+        count = np.searchsorted(self.hashes, hashes[at], side="right") - low
+        entry = np.repeat(low - np.cumsum(count) + count, count) + np.arange(count.sum())
+        return np.repeat(at, count), self.items[entry], self.offsets[entry]
 
-    moves: np.ndarray  # step x symbol, 0 or 1
-    steps: tuple[int, int]
-    backwards: bool
 
-    def keys(self, symbols: np.ndarray, starts: np.ndarray, wanted: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
-        """The starts whose two symbols are known ones, and their keys; ``wanted`` marks useful first symbols."""
-        at, sign, first = starts, -1 if self.backwards else 1, None
-        for step in range(self.steps[1] + 1):
-            seen = symbols[at]
-            if step == self.steps[0]:
-                use = np.flatnonzero(wanted[seen] if wanted is not None else seen > 0)
-                starts, at, seen = starts[use], at[use], seen[use]
-                first = seen.astype(np.int64)
-            if step == self.steps[1]:
-                return starts, first * self.moves.shape[1] + seen
-            at = at + sign * self.moves[step][seen]
-        raise AssertionError("unreachable")
+def _characters(text: str) -> np.ndarray:
+    return np.frombuffer(text.encode("utf-32-le", "surrogatepass"), dtype="<u4").astype(np.int64)
 
 
 class ItemIndex:
-    """Keys of a bounded block of items, with as many repetitions as the target recall takes."""
+    """A bounded block of items with the runs of words and characters that lead to them."""
 
-    def __init__(self, items: list[tuple[int, list[str]]], similarity: float, recall: float, seed: int = 7, most: int = 64) -> None:
+    def __init__(self, items: list[tuple[int, list[str]]], similarity: float) -> None:
         self.similarity = similarity
         self.item_ids = [i for i, _ in items]
         self.vocabulary = {w: k for k, w in enumerate(sorted({w for _, words in items for w in words}), 1)}
-        self.items = [[self.vocabulary[w] for w in words] for _, words in items]
-        self.base = len(self.vocabulary) + 1
-        self.pairs = np.unique(np.concatenate([self._codes(np.array(x)) for x in self.items]))
-        rng = np.random.default_rng(seed)
-        self.span = min(16, min(map(len, self.items)) - 1)  # steps that stay inside every item
-        self.repetitions: list[tuple[Repetition, np.ndarray, np.ndarray, np.ndarray]] = []
-        edited = [self._edited(x, rng) for x in self.items for _ in range(1 + 400 // len(self.items))]
-        missed = [(self._symbols(np.array([0, *x, 0])), k // (1 + 400 // len(self.items))) for k, x in enumerate(edited)]
-        trials = len(missed)
-        while missed and len(missed) > (1 - recall) * trials and len(self.repetitions) < most:
-            steps = np.sort(rng.choice(self.span, 2, replace=False)) if self.span > 1 else np.zeros(2, dtype=int)
-            one = Repetition(rng.integers(0, 2, (16, len(self.pairs) + 1)), (int(steps[0]), int(steps[1])), len(self.repetitions) % 2 == 1)
-            self._add(one)
-            missed = [(s, k) for s, k in missed if k not in self._candidates(s, [self.repetitions[-1]])[1]]
-        self.recall = 1 - len(missed) / max(1, trials)
-
-    def _codes(self, words: np.ndarray) -> np.ndarray:
-        return words[:-1].astype(np.int64) * self.base + words[1:]
-
-    def _symbols(self, words: np.ndarray) -> np.ndarray:
-        """Number of each pair of neighbouring words among the items' pairs, or 0; padded for walks that leave the text."""
-        codes = self._codes(words)
-        known = np.flatnonzero((words[:-1] > 0) & (words[1:] > 0))
-        found = np.minimum(np.searchsorted(self.pairs, codes[known]), len(self.pairs) - 1)
-        symbols = np.zeros(len(codes) + 32, dtype=np.int64)
-        symbols[16 + known] = np.where(self.pairs[found] == codes[known], found + 1, 0)
-        return symbols
-
-    def _edited(self, item: list[int], rng: np.random.Generator) -> list[int]:
-        """The item with as many random edits as the similarity allows."""
-        words = list(item)
-        for _ in range(int((1 - self.similarity) * len(item) + 1e-9)):
-            at, kind = int(rng.integers(len(words))), rng.integers(3)
-            words[at : at + (kind != 0)] = [0] if kind < 2 else []
-        return words
-
-    def _add(self, one: Repetition) -> None:
-        keys, owners = [], []
-        for k, item in enumerate(self.items):
-            symbols = self._symbols(np.array(item))
-            start = 16 + (len(item) - 2 if one.backwards else 0)
-            _, key = one.keys(symbols, np.array([start]))
-            keys += key.tolist()
-            owners += [k] * len(key)
-        order = np.argsort(keys, kind="stable")
-        keys = np.array(keys, dtype=np.int64)[order]
-        wanted = np.zeros(len(self.pairs) + 1, dtype=bool)
-        wanted[keys // one.moves.shape[1]] = True
-        self.repetitions.append((one, keys, np.array(owners, dtype=np.int64)[order], wanted))
-
-    def _candidates(self, symbols: np.ndarray, repetitions: list) -> tuple[np.ndarray, np.ndarray]:
-        """Start words of windows that share a key with an item, and those items."""
-        starts, items = [np.zeros(0, dtype=np.int64)], [np.zeros(0, dtype=np.int64)]
-        everywhere = np.arange(16, len(symbols) - 16)
-        for one, keys, owners, wanted in repetitions:
-            at, key = one.keys(symbols, everywhere, wanted)
-            low = np.searchsorted(keys, key)
-            count = np.searchsorted(keys, key, side="right") - low
-            skip = np.repeat(low - np.cumsum(count) + count, count)
-            item = owners[skip + np.arange(len(skip))]
-            at = np.repeat(at, count) - 16
-            if one.backwards:
-                at = at + 2 - np.array([len(x) for x in self.items])[item]
-            starts.append(at)
-            items.append(item)
-        return np.concatenate(starts), np.concatenate(items)
-
-    def leaks(self, texts: list[str | None]) -> Iterator[tuple[int, int, int, int]]:
-        """(text, item, word where the passage ends, edits) for each item that a text quotes."""
-        get = self.vocabulary.get
-        parts = [np.array([get(w, 0) for w in words_of(t)], dtype=np.int64) for t in texts]
-        ends = np.cumsum([len(p) + 1 for p in parts])  # an unknown word keeps texts apart
-        words = np.concatenate([x for p in parts for x in (p, [0])]).astype(np.int64)
-        starts, items = self._candidates(self._symbols(words), self.repetitions)
-        lengths = np.array([len(x) for x in self.items])
-        text = np.searchsorted(ends, np.clip(starts, 0, len(words) - 1), side="right")
-        middle = np.searchsorted(ends, np.clip(starts + lengths[items] // 2, 0, len(words) - 1), side="right")
-        text = np.where(middle == text, text, middle)
+        self.words = [np.array([self.vocabulary[w] for w in words]) for _, words in items]
+        self.characters = [_characters(" ".join(words)) for _, words in items]
+        self.word_runs = self._runs(self.words, _WORD_RUN)
+        self.char_runs = self._runs(self.characters, _CHAR_RUN, _CHAR_RUN)
+        counts = np.array([-(-len(x) // _PART) for x in self.characters])
+        self.first_part = np.cumsum(counts) - counts
+        bounds = [np.arange(n + 1) * len(x) // n for n, x in zip(counts, self.characters, strict=True)]
+        self.part_start = np.concatenate([b[:-1] for b in bounds])
+        self.part_size = np.concatenate([np.diff(b) for b in bounds])
+        self.places = np.zeros((len(self.part_start), _CODES), dtype=np.uint32)
+        for x, first, b in zip(self.characters, self.first_part, bounds, strict=True):
+            for k in range(len(b) - 1):
+                np.bitwise_or.at(self.places[first + k], x[b[k] : b[k + 1]] % _CODES, np.uint32(1) << np.arange(b[k + 1] - b[k], dtype=np.uint32))
+
+    def allowed(self, size: int) -> int:
+        """Edits that a quote of ``size`` words or characters may have."""
+        return int((1 - self.similarity) * size + 1e-9)
+
+    def _runs(self, items: list[np.ndarray], longest: int, least: int = 1) -> list[RunIndex]:
+        """Indexes by run length: the run that all allowed edits must leave, within the given bounds."""
+        groups: dict[int, list[tuple[int, np.ndarray]]] = {}
+        for k, x in enumerate(items):
+            edits = self.allowed(len(x))
+            left = -(-(len(x) - edits) // (edits + 1))
+            groups.setdefault(min(len(x), longest, max(left, least)), []).append((k, x))
+        return [RunIndex(group, length) for length, group in sorted(groups.items())]
+
+    def _similar_parts(self, symbols: np.ndarray, at: np.ndarray, items: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Starts and items of the candidates whose part around the shared run is similar too."""
+        sizes = np.array([len(x) for x in self.characters])
+        before = np.cumsum(sizes) - sizes  # characters of earlier items
+        middle = np.minimum(offsets + _CHAR_RUN // 2, sizes[items] - 1)
+        parts = np.searchsorted(np.cumsum(self.part_size), before[items] + middle, side="right")
+        begin = at - offsets + self.part_start[parts]
+        _, once = np.unique(parts * (len(symbols) // 4 + 64) + (begin + 256) // 4, return_index=True)
+        kept = []
+        most = (1 - self.similarity) * 1.25  # some more than the share allowed in all, as the run may be in a worse part
+        slack = int(most * _PART) + 2
+        codes = np.concatenate([np.zeros(512, dtype=np.int64), symbols % _CODES, np.zeros(512, dtype=np.int64)])
+        places, one = self.places.ravel(), np.uint32(1)
+        for low in range(0, len(once), 8192):
+            pick = once[low : low + 8192]
+            row, place, size = parts[pick] * _CODES, begin[pick] + 512 - slack, self.part_size[parts[pick]]
+            last = (size - 1).astype(np.uint32)
+            up, down = np.full(len(pick), ~np.uint32(0)), np.zeros(len(pick), dtype=np.uint32)
+            score, best = size.astype(np.uint32), size.astype(np.uint32)
+            entry, same, across, more, bit = np.empty_like(row), *(np.empty_like(up) for _ in range(4))
+            for _ in range(_PART + 2 * slack):  # as in edit_search, a column for each candidate
+                np.take(codes, place, out=entry, mode="clip")
+                entry += row
+                place += 1
+                np.take(places, entry, out=same, mode="clip")
+                np.bitwise_and(same, up, out=across)
+                across += up
+                across ^= up
+                across |= same
+                np.bitwise_or(across, up, out=more)
+                np.invert(more, out=more)
+                more |= down
+                across &= up  # now the places where the distance falls
+                np.right_shift(more, last, out=bit)
+                bit &= one
+                score += bit
+                np.right_shift(across, last, out=bit)
+                bit &= one
+                score -= bit
+                np.minimum(best, score, out=best)
+                more <<= one
+                across <<= one
+                same |= down
+                np.bitwise_and(more, same, out=down)
+                more |= same
+                np.invert(more, out=up)
+                up |= across
+            kept.append(pick[best <= most * size])
+        chosen = np.concatenate([np.zeros(0, dtype=np.int64), *kept])
+        return (at - offsets)[chosen], items[chosen]
+
+    def _verified(self, items: list[np.ndarray], symbols: np.ndarray, ends: np.ndarray, found: list[tuple[np.ndarray, np.ndarray, np.ndarray]], done: set[tuple[int, int]]) -> dict[tuple[int, int], tuple[int, int]]:
+        """Fewest edits, and where the quote ends in ``symbols``, by text and item; ``found`` has places, items and starts."""
         best: dict[tuple[int, int], tuple[int, int]] = {}
-        for t, i, at in sorted(set(zip(text.tolist(), items.tolist(), starts.tolist(), strict=True))):
-            n, low, high = int(lengths[i]), int(ends[t] - len(parts[t]) - 1), int(ends[t] - 1)
-            allowed = int((1 - self.similarity) * n + 1e-9)
-            if best.get((t, i), (n, 0))[0] == 0:
-                continue
-            a, b = max(low, at - allowed), min(high, at + n + 2 * allowed)
-            edits, end = edit_search(self.items[i], words[a:b].tolist())
-            if edits <= allowed and edits < best.get((t, i), (n + 1, 0))[0]:
-                best[t, i] = edits, a + end - low
-        for (t, i), (edits, end) in best.items():
-            yield t, self.item_ids[i], end, edits
-
-
-def find_leaks(docs: DataFrame, benchmark: DataFrame, similarity: float = 0.8, recall: float = 0.95, min_words: int = 5, block_items: int = 5000) -> DataFrame:
+        for at, item, start in found:
+            text = np.searchsorted(ends, at, side="right")
+            rows = np.unique(np.stack([text, item, start]), axis=1) if len(at) else np.zeros((3, 0), dtype=np.int64)
+            checked: tuple[int, int, int] = (-1, -1, 0)
+            for t, i, begin in rows.T.tolist():
+                n = len(items[i])
+                allowed = self.allowed(n)
+                if (t, i) in done or best.get((t, i), (n, 0))[0] == 0 or (checked[:2] == (t, i) and begin - checked[2] <= allowed):
+                    continue
+                checked = t, i, begin
+                low, high = int(ends[t - 1]) if t else 0, int(ends[t]) - 1
+                a, b = max(low, begin - allowed), min(high, begin + n + 2 * allowed)
+                edits, end = edit_search(items[i].tolist(), symbols[a:b].tolist())
+                if edits <= allowed and edits < best.get((t, i), (n + 1, 0))[0]:
+                    best[t, i] = edits, a + end
+        return best
+
+    def leaks(self, texts: list[str | None]) -> Iterator[tuple[int, int, int, int, float]]:
+        """(text, item, word where the passage ends, edits, similarity) for each item that a text quotes."""
+        get = self.vocabulary.get
+        split = [words_of(t) for t in texts]
+        ends = np.cumsum([len(p) + 1 for p in split])  # an unknown word keeps texts apart
+        words = np.array([x for p in split for x in (*[get(w, 0) for w in p], 0)], dtype=np.int64)
+        found = [(at, item, at - offset) for at, item, offset in (runs.find(words) for runs in self.word_runs)]
+        quoted = self._verified(self.words, words, ends, found, set())
+        for (t, i), (edits, end) in quoted.items():
+            yield t, self.item_ids[i], end - (int(ends[t - 1]) if t else 0), edits, 1 - edits / len(self.words[i])
+        parts = [" ".join(p) + "\0" for p in split]
+        ends = np.cumsum([len(p) for p in parts])
+        symbols, found = _characters("".join(parts)), []
+        for runs in self.char_runs:
+            start, item = self._similar_parts(symbols, *runs.find(symbols))
+            middle = np.clip(start + np.array([len(x) for x in self.characters])[item] // 2, 0, len(symbols) - 1)
+            found.append((middle, item, start))
+        for (t, i), (edits, end) in self._verified(self.characters, symbols, ends, found, set(quoted)).items():
+            low = int(ends[t - 1]) if t else 0
+            yield t, self.item_ids[i], int((symbols[low:end] == 32).sum()) + 1, edits, 1 - edits / len(self.characters[i])
+
+
+def find_leaks(docs: DataFrame, benchmark: DataFrame, similarity: float = 0.8, min_words: int = 5, block_items: int = 5000) -> DataFrame:
     """Every pair of a document and a benchmark item that the document quotes.
 
-    A quote is a run of words that the item turns into with edits to at most
-    ``1 - similarity`` of its words. Repetitions are added until simulated copies with that
-    many edits are found at the rate ``recall``; unchanged copies are always found. Items
-    with fewer than ``min_words`` words say too little and are passed over.
+    A quote is a passage that the item turns into with edits to at most ``1 - similarity`` of
+    its words, or of its characters. All quotes by words are found; those by characters alone
+    if eight characters in a row are unchanged in a part of the item that is similar itself.
+    Items with fewer than ``min_words`` words say too little and are passed over.
 
-    Returns doc_id, item_id, last_word (place in the document), edits and similarity. The
+    Returns doc_id, item_id, last_word (place in the document), edits and similarity, which
+    count characters for quotes that have too many changed words. The
     benchmark is worked through in blocks of ``block_items`` items, which bounds what is
     sent to the tasks. NULL texts quote nothing, repeated rows give repeated results, other
     columns are ignored, and an empty table on either side gives no rows.
@@ -196,15 +242,15 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, similarity: float = 0.8, r
         known = [(r.item_id, words) for r in sorted(rows, key=lambda r: (r.item_id is None, r.item_id, r.text)) if len(words := words_of(r.text)) >= min_words]
         if not known:
             continue
-        index = spark.sparkContext.broadcast(ItemIndex(known, similarity, recall))
+        index = spark.sparkContext.broadcast(ItemIndex(known, similarity))
 
         def run(batches: Iterator[pa.RecordBatch], index=index) -> Iterator[pa.RecordBatch]:
-            sizes = {i: len(x) for i, x in zip(index.value.item_ids, index.value.items, strict=True)}
             for batch in batches:
-                for low in range(0, len(batch), 1000):
-                    part = batch.slice(low, 1000)
+                step = max(20, 100_000 // len(index.value.item_ids))  # bounds the candidates in memory
+                for low in range(0, len(batch), step):
+                    part = batch.slice(low, step)
                     ids = part["doc_id"].to_pylist()
-                    rows = [(ids[t], i, end, edits, 1 - edits / sizes[i]) for t, i, end, edits in index.value.leaks(part["text"].to_pylist())]
+                    rows = [(ids[t], *quote) for t, *quote in index.value.leaks(part["text"].to_pylist())]
                     columns = zip(*rows, strict=True) if rows else [[]] * 5
                     kinds = (pa.int64(), pa.int64(), pa.int64(), pa.int64(), pa.float64())
                     yield pa.record_batch([pa.array(c, k) for c, k in zip(columns, kinds, strict=True)], names=["doc_id", "item_id", "last_word", "edits", "similarity"])

@@ -36,7 +36,7 @@ def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every document that quotes a benchmark item, exactly or with up to a fifth of the words edited."""
+    """Every document that quotes a benchmark item, exactly or with up to a fifth of the words or characters edited."""
     return decontamination.find_leaks(corpus_table(spark, tables_dir, "documents"), corpus_table(spark, tables_dir, "benchmark"))
 
 

@@ -103,6 +103,20 @@ def test_quotes_are_found_and_clean_texts_left(spark):
     assert len(rows) >= 0.95 * len(wanted)
 
 
+def test_quotes_with_edits_at_both_ends_are_found_beside_short_items():
+    rng = random.Random(5)
+    word = lambda: "".join(rng.choice("abcdefgh") for _ in range(6))
+    items = [(i, [word() for _ in range(5 if i == 0 else 20)]) for i in range(40)]
+    texts = []
+    for _, words in items[1:]:
+        changed = list(words)
+        for at in (1, 2, -3, -2):
+            changed[at] = "zzzzzzzzz"
+        texts.append(" ".join([word(), *changed, word()]))
+    found = {(t, i): edits for t, i, _, edits, _ in decontamination.ItemIndex(items, 0.8).leaks(texts)}
+    assert found == {(i - 1, i): 4 for i in range(1, 40)}
+
+
 def test_nearest_vectors_match_brute_force(spark):
     rng = np.random.default_rng(3)
     points = rng.normal(size=(700, 6)).round(1)
