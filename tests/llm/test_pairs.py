@@ -117,6 +117,26 @@ def test_quotes_with_edits_at_both_ends_are_found_beside_short_items():
     assert found == {(i - 1, i): 4 for i in range(1, 40)}
 
 
+def test_misspelt_quotes_are_found():
+    # The misspellings are made up for this test.
+    rng = random.Random(6)
+    word = lambda: "".join(rng.choice("abcdefgh") for _ in range(rng.randint(3, 9)))
+    items, texts, noisy = [(i, [word() for _ in range(30)]) for i in range(40)], [], []
+    for _, words in items:
+        changed = list(words)
+        for at in rng.sample(range(30), 9):
+            changed[at] = "x" + changed[at][1:]
+        texts.append(" ".join([word(), *changed, word()]))
+        letters = list(" ".join(words))
+        for at in rng.sample(range(len(letters)), len(letters) * 18 // 100):
+            letters[at] = rng.choice(["", "x", letters[at] + "y"])
+        noisy.append("".join(letters))
+    index = decontamination.ItemIndex(items, 0.8)
+    assert {(t, i, end, edits) for t, i, end, edits, _ in index.leaks(texts)} == {(i, i, 31, 9) for i in range(40)}
+    found = {(t, i) for t, i, *_ in index.leaks(noisy)}
+    assert found <= {(i, i) for i in range(40)} and len(found) >= 38
+
+
 def test_nearest_vectors_match_brute_force(spark):
     rng = np.random.default_rng(3)
     points = rng.normal(size=(700, 6)).round(1)
