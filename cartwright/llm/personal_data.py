@@ -4,7 +4,8 @@ Emails, IP addresses, card and phone numbers are found by pattern. They seed a g
 contexts (the two words before an identifier) and values: a context is trusted for a kind
 as far as its values are of that kind, a value as far as its contexts are trusted, and both
 are scored in turns. Identifiers that no pattern knows are reported where a trusted context
-names their kind, such as a phone number in an unusual layout after "call me at".
+names their kind, such as a phone number in an unusual layout after "call me at", also with spaces
+and brackets, or an address in words like "jane at example dot org".
 
 Everything here is DataFrame operations.
 """
@@ -25,7 +26,10 @@ _EMAIL = r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-
 _IP = r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}"
 _CARD = r"[0-9](?:[\x20-]?[0-9]){11,}+"
 _PHONE = r"\+[0-9][\x20().0-9-]+[0-9]"
-_IDENTIFIER = r"(?<![A-Za-z0-9._/@+-])(?=(?:[A-Za-z._/-]*+[0-9]){5})[A-Za-z0-9._/-]*+(?<=[A-Za-z0-9])"
+_TOKEN = r"(?<![A-Za-z0-9._/@+-])(?=(?:[A-Za-z._/-]*+[0-9]){5})[A-Za-z0-9._/-]*+(?<=[A-Za-z0-9])"
+_GROUPED = r"(?<![A-Za-z0-9._/@+-])(?<![0-9)][\x20])(?=(?:[\x20()./-]*+[0-9]){5})\(?[0-9]{1,4}+\)?(?:[\x20./-]{0,2}+\(?[0-9]{1,4}+\)?){1,6}+(?![\x20]?[0-9]|[A-Za-z])"
+_WRITTEN = r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]++(?:\x20(?i:at)\x20|\x20?[(\[](?i:at)[)\]]\x20?)[A-Za-z0-9-]++(?:(?:\x20(?i:dot)\x20|\x20?[(\[](?i:dot)[)\]]\x20?)[A-Za-z0-9-]++)++"
+_IDENTIFIER = f"{_TOKEN}|{_GROUPED}|{_WRITTEN}"  # unbroken, a number in groups, an address in words
 
 
 def _digits(value: Column) -> Column:
@@ -106,8 +110,9 @@ def find_personal_data(docs: DataFrame, least_trust: float = 0.6) -> DataFrame:
     rows = materialize(rows.select("row_key", "doc_id", "base", apart.alias("other")), docs.sparkSession, "personal_data")
     spans = rows.select("row_key", F.explode(F.concat("base", "other")).alias("span")).select("row_key", "span", "span.*")
     trust = trusted_contexts(spans).where(F.col("trust") >= least_trust)
-    best = trust.groupBy("context").agg(F.max_by("kind", F.struct("trust", "kind")).alias("named"))
-    new = spans.where("kind is null").select("row_key", "span", "context").distinct().join(best, "context")
+    best = trust.groupBy("context").agg(F.max_by("kind", F.struct("trust", "kind")).alias("likeliest"), F.max(F.when(F.col("kind") == "email", F.col("kind"))).alias("address"))
+    new = spans.where("kind is null").select("row_key", "span", "context", "value").distinct().join(best, "context")
+    new = new.withColumn("named", F.when(F.col("value").rlike(f"^(?:{_WRITTEN})$"), F.col("address")).otherwise(F.col("likeliest"))).where("named is not null")
     ranks = F.create_map(*[F.lit(x) for i, (k, _, _) in enumerate(KINDS) for x in (k, i)])
     named = F.col("span").withField("kind", F.col("named")).withField("rank", ranks[F.col("named")])
     new = new.groupBy("row_key").agg(F.array_sort(F.collect_list(named)).alias("discovered"))

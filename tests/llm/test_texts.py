@@ -112,6 +112,17 @@ def test_personal_data_by_pattern_and_by_context(spark):
     assert (masked[51].text, masked[52].text, masked[54].text, masked[0].base) == (None, "", rows[-1][1], "x")
 
 
+def test_personal_data_in_several_words(spark):
+    # Addresses, numbers and names are made up for this test.
+    rows = [(i, f"Please call me at +1 (555) 010-{1000 + i} today or write mail to user{i}@example.org now") for i in range(12)]
+    rows += [(50, "so call me at 555 010 7788 ok"), (51, "so call me at (555) 010-7788 ok"), (52, "then write mail to jane at example dot org ok"), (53, "we saw 555 010 7788 birds at home"), (54, "write mail to jane (at) example [dot] org")]
+    masked = {r.doc_id: r.text for r in personal_data.mask_personal_data(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert masked[0] == "Please call me at [PHONE] today or write mail to [EMAIL] now"
+    assert masked[50] == masked[51] == "so call me at [PHONE] ok"
+    assert (masked[52], masked[54]) == ("then write mail to [EMAIL] ok", "write mail to [EMAIL]")
+    assert masked[53] == rows[-2][1]
+
+
 def test_classifiers_on_held_out_documents(spark):
     rng = random.Random(6)
     words = ["lamp", "river", "stone", "paper", "green", "walks", "often", "tomorrow"]
