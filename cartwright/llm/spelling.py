@@ -26,20 +26,25 @@ from cartwright.sources.store import materialize
 
 SHORTEST, LONGEST = 3, 5  # letters of a gram; words need more than LONGEST letters
 _START, _END = "\x02", "\x03"
-_LETTERS = re.compile("[A-Za-zÀ-ÿ]+")
 _OTHER = re.compile("[^A-Za-zÀ-ÿ]")
+# For each Latin-1 byte its lower-case ASCII letter, itself from À on, or else a space.
+_LOWER = bytes(b + 32 if 65 <= b <= 90 else b if 97 <= b <= 122 or b >= 192 else 32 for b in range(256))
 
 
-def word_runs(text: str, size: int = 1 << 20) -> Iterator[list[str]]:
-    """The letter runs of ``text``, only A-Z in lower case, from slices of about ``size`` letters."""
+def word_runs(text: str, min_length: int, size: int = 1 << 22) -> Iterator[list[bytes]]:
+    """Runs of at least ``min_length`` letters in Latin-1, only A-Z in lower case, from slices of about ``size`` letters."""
     low = 0
     while low < len(text):
-        gap = _OTHER.search(text, low + size)
+        gap = _OTHER.search(text, low + size) if len(text) - low > size else None
         high = gap.start() if gap else len(text)
-        yield _LETTERS.findall(text[low:high].encode().lower().decode())
+        yield [w for w in text[low:high].encode("latin-1", "replace").translate(_LOWER).split() if len(w) >= min_length]
         low = high
 
 
+def _utf8(word: bytes) -> bytes:
+    return word if word.isascii() else word.decode("latin-1").encode()
+
+
 def word_counts(docs: DataFrame, min_length: int = 6, min_count: int = 5, damage: int = 199) -> DataFrame:
     """``word`` and ``n``, its occurrences, for words of enough letters and occurrences in ``docs``.
 
@@ -48,16 +53,16 @@ def word_counts(docs: DataFrame, min_length: int = 6, min_count: int = 5, damage
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total: Counter[str] = Counter()
+        total: Counter[bytes] = Counter()
         for batch in batches:
-            for doc_id, text in zip(batch["doc_id"], batch["text"], strict=True):
-                start = crc32(f"{doc_id.as_py()}:".encode())
-                for words in word_runs(text.as_py() or ""):
-                    found = Counter(words)
-                    for word in [w for w in found if len(w) >= min_length and damage and crc32(w.encode(), start) % damage == 0]:
-                        place = crc32(word.encode(), start) % len(word)
-                        total[word[:place] + word[place + 1 :]] += found.pop(word)
-                    total.update(found)
+            for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"], strict=True):
+                start = crc32(f"{doc_id}:".encode())
+                for words in word_runs(text.as_py() or "", min_length):
+                    total.update(words)
+                    for word in [w for w in set(words) if crc32(_utf8(w), start) % damage == 0] if damage else []:
+                        place, times = crc32(_utf8(word), start) % len(word), words.count(word)
+                        total[word] -= times
+                        total[word[:place] + word[place + 1 :]] += times
                 if len(total) > 500_000:
                     yield _counted(total, min_length)
                     total.clear()
@@ -67,9 +72,9 @@ def word_counts(docs: DataFrame, min_length: int = 6, min_count: int = 5, damage
     return counts.where(F.col("n") >= min_count)
 
 
-def _counted(total: Counter[str], min_length: int) -> pa.RecordBatch:
-    kept = {w: n for w, n in total.items() if len(w) >= min_length}
-    return pa.record_batch({"word": pa.array(kept.keys(), pa.string()), "n": pa.array(kept.values(), pa.int64())})
+def _counted(total: Counter[bytes], min_length: int) -> pa.RecordBatch:
+    kept = {w: n for w, n in total.items() if n and len(w) >= min_length}
+    return pa.record_batch({"word": pa.array([w.decode("latin-1") for w in kept], pa.string()), "n": pa.array(kept.values(), pa.int64())})
 
 
 def gram_dictionary(words: DataFrame, min_count: int = 20, max_grams: int = 100_000) -> dict[str, int]:

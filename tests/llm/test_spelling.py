@@ -61,7 +61,7 @@ def test_words_are_counted_over_whole_texts(spark):
             run = re.sub("[A-Z]", lambda m: m[0].lower(), run)
             h = zlib.crc32(f"{doc_id}:{run}".encode())
             expected[run if h % 3 else run[: h % len(run)] + run[h % len(run) + 1 :]] += 1
-    assert [w for part in spelling.word_runs(text, 50) for w in part] == [w for part in spelling.word_runs(text) for w in part]
+    assert [w for part in spelling.word_runs(text, 3, 50) for w in part] == [w for part in spelling.word_runs(text, 3) for w in part]
     docs = spark.createDataFrame(rows, "doc_id long, text string, word string")
     got = {r.word: r.n for r in spelling.word_counts(docs, damage=3).collect()}
     assert got == {w: n for w, n in expected.items() if len(w) >= 6 and n >= 5}
