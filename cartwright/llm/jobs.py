@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartwright.llm import decontamination, language, near_duplicates, nearest, packing, personal_data, quality, spelling, token_files, toxicity
+from cartwright.llm import decontamination, language, near_duplicates, nearest, packing, personal_data, quality, search, spelling, token_files, toxicity
 from cartwright.llm.tokens import default_tokenizer
 from cartwright.session import run_dir
 from cartwright.sources.tables import table_path
@@ -87,3 +87,8 @@ def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
 def spelling_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every frequent word of the documents with the usual form that it is probably a misspelling of."""
     return spelling.spelling_variants(spelling.word_counts(corpus_table(spark, tables_dir, "documents")))
+
+
+def ranked_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 20 documents that match each benchmark item best by its terms."""
+    return search.ranked_search(corpus_table(spark, tables_dir, "documents"), corpus_table(spark, tables_dir, "benchmark"))

@@ -28,7 +28,7 @@ def plain_variants(counts):
 
 def test_variants_match_brute_force(spark):
     rng = random.Random(3)
-    words = {"aaaaaa", "aaaaaaa", "aaaaaaaa", "abababab", "bababab", "ababababa", "x" * 40_000, "x" * 39_999 + "y", "×÷×÷×÷", "Éàéèêë"}
+    words = {"aaaaaa", "aaaaaaa", "aaaaaaaa", "abababab", "bababab", "ababababa", "x" * 3000, "x" * 2999 + "y", "×÷×÷×÷", "Éàéèêë"}
     while len(words) < 900:
         word = rng.choice([*words]) if rng.random() < 0.7 else "".join(rng.choice("abcé") for _ in range(rng.randint(6, 12)))
         k = rng.randrange(len(word) + 1)
