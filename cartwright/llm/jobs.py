@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartwright.llm import decontamination, language, near_duplicates, nearest, packing, personal_data, quality, search, spelling, token_files, toxicity
+from cartwright.llm import decontamination, language, near_duplicates, nearest, overlap, packing, personal_data, quality, search, spelling, token_files, toxicity
 from cartwright.llm.tokens import default_tokenizer
 from cartwright.session import run_dir
 from cartwright.sources.tables import table_path
@@ -92,3 +92,8 @@ def spelling_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
 def ranked_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The 20 documents that match each benchmark item best by its terms."""
     return search.ranked_search(corpus_table(spark, tables_dir, "documents"), corpus_table(spark, tables_dir, "benchmark"))
+
+
+def overlapping_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document with the smallest document that shares nearly all shingles of four words with it."""
+    return overlap.overlapping(corpus_table(spark, tables_dir, "documents"))
