@@ -45,7 +45,8 @@ def shingle_set(text: bytes | None, words: int) -> np.ndarray:
     runs = np.full(len(hashes) - size + 1, size, dtype=np.uint64)
     for k in range(size):
         runs = runs * _ODD + hashes[k : k + len(runs)]
-    return np.unique(_mixed(runs))
+    runs = np.sort(_mixed(runs))
+    return runs[np.append(True, runs[1:] != runs[:-1])]
 
 
 def meeting_keys(hashes: np.ndarray, similarity: float) -> np.ndarray:
