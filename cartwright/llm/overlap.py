@@ -5,9 +5,8 @@ that share a key, drawn from their smallest hashes, meet in tiles of similar set
 bit counts of two bitmaps bound from above how much their sets can share. What passes is verified
 by intersecting the sorted sets.
 
-Equal sets count as one, and groups of similar documents are first compared with one member per
-key. Only documents that this leaves unconnected are compared with each other, so a large group of
-near copies never yields all its pairs.
+Equal sets count as one, and a tile verifies no pair that its earlier links connect already, so a
+large group of near copies never yields all its pairs.
 """
 
 from __future__ import annotations
@@ -18,7 +17,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartwright.llm.grouped import blocks, whole_groups
@@ -70,12 +69,12 @@ def meeting_keys(hashes: np.ndarray, similarity: float) -> np.ndarray:
     return np.concatenate([single, keys[least.any(axis=1)]])
 
 
-def bitmap(hashes: np.ndarray) -> bytes:
-    """One bit set per hash, in a power of two of 64-bit numbers with about two bits for each hash."""
-    width = 64 << max(0, math.ceil(math.log2(max(1, len(hashes)) / 32)))
+def bitmap(hashes: np.ndarray, width: int = 0) -> np.ndarray:
+    """One bit set per hash in ``width`` bits, a power of two; by default about two bits for each hash."""
+    width = width or 64 << max(0, math.ceil(math.log2(max(1, len(hashes)) / 32)))
     bits = np.zeros(width, dtype=bool)
     bits[(hashes & np.uint64(width - 1)).astype(np.int64)] = True
-    return np.packbits(bits, bitorder="little").tobytes()
+    return np.packbits(bits, bitorder="little").view("<u8")
 
 
 def word_sets(docs: DataFrame, words: int, similarity: float) -> DataFrame:
@@ -89,7 +88,7 @@ def word_sets(docs: DataFrame, words: int, similarity: float) -> DataFrame:
                 sizes.append(len(found))
                 digests.append(xxhash.xxh3_128_digest(found.tobytes()))
                 keys.append(np.unique(meeting_keys(found, similarity)).view(np.int64))
-                bits.append(bitmap(found))
+                bits.append(bitmap(found).tobytes())
             ends = pa.array(np.cumsum([0, *map(len, keys)]).astype(np.int32))
             lists = pa.ListArray.from_arrays(ends, pa.array(np.concatenate([np.zeros(0, dtype=np.int64), *keys])))
             yield pa.record_batch({"doc_id": batch["doc_id"], "n_shingles": pa.array(sizes, pa.int64()), "digest": pa.array(digests, pa.binary()), "keys": lists, "bits": pa.array(bits, pa.binary())})
@@ -97,82 +96,113 @@ def word_sets(docs: DataFrame, words: int, similarity: float) -> DataFrame:
     return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, n_shingles long, digest binary, keys array<long>, bits binary")
 
 
+class _Tile:
+    """Documents of one tile, by set size, with what says which of them are to be compared."""
+
+    def __init__(self, table: pa.Table, similarity: float) -> None:
+        self.n, self.own, self.part, self.cross = (table[c].to_numpy() for c in ("n_shingles", "own", "part", "cross"))
+        self.similarity = similarity
+
+    def similar(self, bits: np.ndarray, pairs: int = 500_000) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """Pairs of rows whose bit counts allow enough shared shingles, and how many these can be."""
+        n, rows = self.n, np.arange(len(self.n))
+        behind = np.searchsorted(n, np.floor(n / self.similarity + 1e-9), side="right") - rows - 1
+        for low, high in blocks(behind * bits.shape[1], pairs):
+            count = behind[low:high]
+            a = np.repeat(rows[low:high], count)
+            b = a + 1 + np.arange(len(a)) - np.repeat(np.cumsum(count) - count, count)
+            met = (self.own[a] | self.own[b]) & (~self.cross[a] | (self.part[a] != self.part[b]))
+            a, b = a[met], b[met]
+            x, y = bits[a], bits[b]
+            most = np.minimum(n[a] - np.bitwise_count(x & ~y).sum(axis=1), n[b] - np.bitwise_count(y & ~x).sum(axis=1))
+            able = most >= self.similarity / (1 + self.similarity) * (n[a] + n[b]) - 1e-6
+            yield a[able], b[able], most[able]
+
+
+def _tiles(batches: Iterator[pa.RecordBatch], similarity: float) -> Iterator[tuple[pa.Table, _Tile]]:
+    for table, group in whole_groups(batches, "tile"):
+        ends = np.append(np.flatnonzero(np.diff(group)) + 1, len(group))
+        for low, high in zip([0, *ends[:-1].tolist()], ends.tolist(), strict=True):
+            if high - low > 1:
+                part = table.slice(low, high - low)
+                yield part, _Tile(part, similarity)
+
+
 def _folded(bits: list[bytes]) -> np.ndarray:
     """Bitmaps as rows of numbers, all cut to the shortest by laying their parts over each other."""
     width = min(map(len, bits)) // 8
     return np.stack([np.bitwise_or.reduce(np.frombuffer(b, dtype="<u8").reshape(-1, width)) for b in bits])
 
 
-def candidates(rows: DataFrame, similarity: float, tile_rows: int = 2000, pairs: int = 500_000) -> DataFrame:
-    """Distinct pairs (a, b) of documents that share a key, differ in ``label`` and may be similar by their bitmaps.
+_MEMBER = "tile long, doc_id long, n_shingles long, own boolean, part long, cross boolean"
+
+
+def tile_members(rows: DataFrame, similarity: float, tile_rows: int = 2000, tile_shingles: int = 2_000_000) -> DataFrame:
+    """The members of each tile that may be similar to another one by their bitmaps.
 
-    ``rows`` has key, doc_id, n_shingles, label and bits. A tile holds the documents of a key whose sizes lie
-    in one band or the one below. One that would have more than ``tile_rows`` documents is dealt out by pairs of
-    parts, so that every two documents still meet in one tile.
+    ``rows`` has key, doc_id, n_shingles and bits. A tile holds the documents of a key whose sizes lie in one band
+    or the one below. One with more than ``tile_rows`` documents or ``tile_shingles`` shingles is dealt out by
+    pairs of parts, so that every two documents still meet in one tile.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for table, group in whole_groups(batches, "tile"):
-            n, label, part, own = (table[c].to_numpy() for c in ("n_shingles", "label", "part", "own"))
-            code = group * (int(n.max()) + 2)
-            rows = np.arange(len(n))
-            behind = np.searchsorted(code + n, code + np.floor(n / similarity + 1e-9).astype(np.int64), side="right") - rows - 1
-            doc_ids, cross = table["doc_id"].to_numpy(), table["cross"].to_numpy()
-            for low, high in blocks(behind, pairs):
-                a = np.repeat(rows[low:high], behind[low:high])
-                b = a + 1 + np.arange(len(a)) - np.repeat(np.cumsum(behind[low:high]) - behind[low:high], behind[low:high])
-                apart = (label[a] != label[b]) & (own[a] | own[b]) & (~cross[a] | (part[a] != part[b]))
-                a, b = a[apart], b[apart]
-                if not len(a):
-                    continue
-                bits = _folded(table["bits"].slice(low, int(b.max()) + 1 - low).to_pylist())
-                x, y = bits[a - low], bits[b - low]
-                most = np.minimum(n[a] - np.bitwise_count(x & ~y).sum(axis=1), n[b] - np.bitwise_count(y & ~x).sum(axis=1))
-                able = most >= similarity / (1 + similarity) * (n[a] + n[b]) - 1e-6
-                ids = doc_ids[a[able]], doc_ids[b[able]]
-                yield pa.record_batch({"a": np.minimum(*ids), "b": np.maximum(*ids)})
+        for table, tile in _tiles(batches, similarity):
+            found = np.zeros(len(table), dtype=bool)
+            for a, b, _ in tile.similar(_folded(table["bits"].to_pylist())):
+                found[a] = found[b] = True
+            if found.any():
+                yield from table.drop_columns(["bits"]).filter(pa.array(found)).to_batches()
 
     band = F.floor(F.log("n_shingles") / -math.log(similarity) + 1e-9)
     rows = rows.withColumn("own", F.explode(F.array(F.lit(True), F.lit(False)))).withColumn("band", F.when(F.col("own"), band).otherwise(band + 1))
-    parts = rows.groupBy("key", "band").agg(F.count("*").alias("rows"), F.max("own").alias("met")).where("met and rows > 1")
-    rows = rows.join(parts.select("key", "band", F.ceil(F.col("rows") / tile_rows).alias("parts")), ["key", "band"])
+    sizes = rows.groupBy("key", "band").agg(F.count("*").alias("rows"), F.sum("n_shingles").alias("shingles"), F.max("own").alias("met")).where("met and rows > 1")
+    parts = F.greatest(F.ceil(F.col("rows") / tile_rows), F.ceil(F.col("shingles") / tile_shingles))
+    rows = rows.join(sizes.select("key", "band", parts.alias("parts")), ["key", "band"])
     rows = rows.withColumn("part", F.pmod(F.xxhash64("doc_id"), "parts")).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
     tile = F.xxhash64("key", "band", F.least("part", "other"), F.greatest("part", "other"))
-    rows = rows.select(tile.alias("tile"), "doc_id", "n_shingles", "label", "bits", "own", "part", (F.col("part") != F.col("other")).alias("cross"))
-    return rows.repartition("tile").sortWithinPartitions("tile", "n_shingles").mapInArrow(run, "a long, b long").distinct()
+    rows = rows.select(tile.alias("tile"), "doc_id", "n_shingles", "own", "part", (F.col("part") != F.col("other")).alias("cross"), "bits")
+    return rows.repartition("tile").sortWithinPartitions("tile", "n_shingles").mapInArrow(run, _MEMBER)
 
 
-def linked(pairs: DataFrame, docs: DataFrame, words: int, similarity: float) -> DataFrame:
-    """The ``pairs`` (a, b) of documents whose shingle sets have at least ``similarity``."""
+def tile_links(members: DataFrame, similarity: float) -> DataFrame:
+    """Edges (a, b) that connect the members of each tile as their links do; ``members`` also has ``hashes``.
 
-    def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            found = [shingle_set(t.as_py(), words).tobytes() for t in batch["text"].cast(pa.binary())]
-            yield pa.record_batch({"doc_id": batch["doc_id"], "hashes": pa.array(found, pa.binary())})
+    The likeliest pairs are verified first, and pairs that are connected by then are passed over.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            kept = []
-            for row, (x, y) in enumerate(zip(batch["x"], batch["y"], strict=True)):
-                x, y = (np.frombuffer(v.as_buffer(), dtype=np.uint64) for v in (x, y))
-                shared = len(np.intersect1d(x, y, assume_unique=True))
-                if shared >= similarity * (len(x) + len(y) - shared) - 1e-6:
-                    kept.append(row)
-            yield batch.select(["a", "b"]).take(pa.array(kept, pa.int64()))
-
-    asked = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    found = materialize(docs.select("doc_id", "text").join(asked, "doc_id").mapInArrow(sets, "doc_id long, hashes binary"), docs.sparkSession, "shingle_sets")
-    both = pairs.join(found.select(F.col("doc_id").alias("a"), F.col("hashes").alias("x")), "a").join(found.select(F.col("doc_id").alias("b"), F.col("hashes").alias("y")), "b")
-    return both.select("a", "b", "x", "y").mapInArrow(run, "a long, b long")
-
-
-def _components(edges: DataFrame) -> DataFrame:
-    """``doc_id`` and ``label``, the smallest document that ``edges`` lead to, for all documents on an edge but that one."""
-    return connected(edges).select(F.col("a").alias("doc_id"), F.col("b").alias("label"))
+        for table, tile in _tiles(batches, similarity):
+            sets = [np.frombuffer(x.as_buffer(), dtype=np.uint64) for x in table["hashes"]]
+            width = 256 << math.ceil(math.log2(max(1, int(np.median(tile.n)) / 32)))  # eight bits for each shingle
+            label = np.arange(len(sets))
+            for a, b, most in tile.similar(np.stack([bitmap(x, width) for x in sets])):
+                order = np.argsort((tile.n[a] + tile.n[b]) / most, kind="stable")
+                a, b = a[order], b[order]
+                while len(a):
+                    for x, y in zip(a[:200].tolist(), b[:200].tolist(), strict=True):
+                        if label[x] != label[y]:
+                            shared = len(np.intersect1d(sets[x], sets[y], assume_unique=True))
+                            if shared >= similarity * (len(sets[x]) + len(sets[y]) - shared) - 1e-6:
+                                label[label == max(label[x], label[y])] = min(label[x], label[y])
+                    a, b = a[200:], b[200:]
+                    apart = label[a] != label[b]
+                    a, b = a[apart], b[apart]
+            doc_ids, rows = table["doc_id"].to_numpy(), np.flatnonzero(label != np.arange(len(label)))
+            yield pa.record_batch({"a": doc_ids[label[rows]], "b": doc_ids[rows]})
+
+    return members.repartition("tile").sortWithinPartitions("tile", "n_shingles").mapInArrow(run, "a long, b long").distinct()
+
+
+def hashed_sets(docs: DataFrame, asked: DataFrame, words: int, small: int = 1_000_000) -> DataFrame:
+    """doc_id and the shingle ``hashes`` of the documents that the table ``asked`` names; up to ``small`` ids are broadcast."""
 
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = [shingle_set(t.as_py(), words).tobytes() for t in batch["text"].cast(pa.binary())]
+            yield pa.record_batch({"doc_id": batch["doc_id"], "hashes": pa.array(found, pa.binary())})
 
-def _or_self(label: str | Column) -> Column:
-    return F.coalesce(label, "doc_id").alias("label")
+    asked = F.broadcast(asked) if asked.count() <= small else asked
+    return docs.select("doc_id", "text").join(asked, "doc_id").mapInArrow(run, "doc_id long, hashes binary")
 
 
 def overlapping(docs: DataFrame, words: int = 4, similarity: float = 0.85) -> DataFrame:
@@ -191,14 +221,10 @@ def overlapping(docs: DataFrame, words: int = 4, similarity: float = 0.85) -> Da
     copies = materialize(full.select("doc_id", "digest").join(same, "digest").where("doc_id <> least").select(F.col("doc_id").alias("b"), F.col("least").alias("a")), spark, "equal_sets")
     firsts = full.join(copies.select(F.col("b").alias("doc_id")), "doc_id", "left_anti")
     keys = firsts.select("doc_id", F.explode("keys").alias("key")).repartition("key")
-    shared = keys.groupBy("key").agg(F.min("doc_id").alias("hub"), F.count("*").alias("docs")).where("docs > 1")
-    keys = materialize(keys.join(shared.select("key", "hub"), "key"), spark, "shared_keys")
-
-    hubs = keys.where("doc_id <> hub").groupBy("doc_id", "hub").count().groupBy("doc_id").agg(F.max_by("hub", F.struct("count", -F.col("hub"))).alias("a"))
-    edges = materialize(linked(hubs.select("a", F.col("doc_id").alias("b")), docs, words, similarity), spark, "overlap_links")
-    labelled = keys.join(_components(edges), "doc_id", "left").select("key", "doc_id", _or_self("label"))
-    open_keys = labelled.groupBy("key").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low < high").select("key")
-    rows = materialize(labelled.join(open_keys, "key"), spark, "open_keys").join(sets.select("doc_id", "n_shingles", "bits"), "doc_id")
-    more = materialize(candidates(rows, similarity), spark, "overlap_candidates")
-    edges = edges.unionByName(linked(more, docs, words, similarity)).unionByName(copies.select("a", "b"))
-    return sets.join(_components(edges), "doc_id", "left").select("doc_id", "n_shingles", _or_self("label").alias("component_id"))
+    shared = keys.groupBy("key").count().where("count > 1").select("key")
+    rows = materialize(keys.join(shared, "key"), spark, "shared_keys").join(sets.select("doc_id", "n_shingles", "bits"), "doc_id")
+    members = materialize(tile_members(rows, similarity), spark, "overlap_tiles")
+    found = hashed_sets(docs, materialize(members.select("doc_id").distinct(), spark, "overlap_documents"), words)
+    edges = tile_links(members.join(found, "doc_id"), similarity).unionByName(copies.select("a", "b"))
+    labels = connected(edges).select(F.col("a").alias("doc_id"), F.col("b").alias("label"))
+    return sets.join(labels, "doc_id", "left").select("doc_id", "n_shingles", F.coalesce("label", "doc_id").alias("component_id"))

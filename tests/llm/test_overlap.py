@@ -6,7 +6,7 @@ import re
 import numpy as np
 import pytest
 
-from cartwright.llm import overlap
+from cartwright.llm import near_duplicates, overlap
 
 
 def plain_set(text, words=4):
@@ -61,20 +61,21 @@ def test_components_match_brute_force(spark):
 
 
 @pytest.mark.parametrize("tile_rows", [3, 2000])
-def test_tiles_find_every_similar_pair(spark, tile_rows):
+def test_tiles_connect_what_is_similar(spark, tile_rows):
     rng = random.Random(1)
-    base = [str(k) for k in range(300)]
+    base = " ".join(str(k) for k in range(300))
     rows = []
     for i in range(60):
-        text = " ".join(edited(rng, " ".join(base), i // 3).split()[: rng.randint(200, 300)])
+        text = " ".join(edited(rng, base, i // 3).split()[: rng.randint(200, 300)])
         found = overlap.shingle_set(text.encode(), 4)
-        rows.append((1, i, len(found), i % 50, overlap.bitmap(found), text))
-    table = spark.createDataFrame(rows, "key long, doc_id long, n_shingles long, label long, bits binary, text string")
-    got = {(r.a, r.b) for r in overlap.candidates(table, 0.85, tile_rows, 100).collect()}
-    sets = [plain_set(r[-1]) for r in rows]
-    similar = {(a, b) for b in range(60) for a in range(b) if a != b - 50 and len(sets[a] & sets[b]) >= 0.85 * len(sets[a] | sets[b])}
-    assert similar <= got
-    assert len(similar) > 20 and len(got) < 1000
+        rows.append((1, i, len(found), overlap.bitmap(found).tobytes(), found.tobytes(), text))
+    table = spark.createDataFrame(rows, "key long, doc_id long, n_shingles long, bits binary, hashes binary, text string")
+    members = overlap.tile_members(table.select("key", "doc_id", "n_shingles", "bits"), 0.85, tile_rows)
+    edges = near_duplicates.connected(overlap.tile_links(members.join(table.select("doc_id", "hashes"), "doc_id"), 0.85))
+    got = dict.fromkeys(range(60)) | {r.a: r.b for r in edges.collect()}
+    wanted, links = plain_join([(r[1], r[-1]) for r in rows])
+    assert {i: i if x is None else x for i, x in got.items()} == {i: x for i, (_, x) in wanted.items()}
+    assert len(links) > 20
 
 
 def test_similar_sets_share_a_key():
