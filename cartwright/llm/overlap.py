@@ -53,12 +53,13 @@ def meeting_keys(hashes: np.ndarray, similarity: float) -> np.ndarray:
 
     Small sets use as many of their smallest hashes as cannot all be missing from the other set.
     Larger ones use the smallest hashes of three parts of the hash range for each key: sets at the limit of
-    0.85 share none of 28 such keys in less than one of 10**11 cases.
+    0.85 share none of 28 such keys in less than one of 10**11 cases. These come first, each in its place, with
+    zeros where there is none.
     """
     n = len(hashes)
     single = hashes[: n - math.ceil(similarity * n - 1e-9) + 1] if n <= _SMALL else hashes[:0]
     if n < similarity * _SMALL - 1:
-        return single
+        return np.concatenate([np.zeros(_KEYS, dtype=np.uint64), single])
     bounds = (np.arange(_KEYS * _MINIMA, dtype=np.float64) * (2.0**64 / (_KEYS * _MINIMA))).astype(np.uint64)
     first = np.searchsorted(hashes, bounds)
     last = np.append(first[1:], n)
@@ -66,7 +67,7 @@ def meeting_keys(hashes: np.ndarray, similarity: float) -> np.ndarray:
     keys = np.arange(1, _KEYS + 1, dtype=np.uint64)
     for k in range(_MINIMA):
         keys = _mixed(keys * _ODD + least[:, k])
-    return np.concatenate([single, keys[least.any(axis=1)]])
+    return np.concatenate([np.where(least.any(axis=1), keys, np.uint64(0)), single])
 
 
 def bitmap(hashes: np.ndarray, width: int = 0) -> np.ndarray:
@@ -87,7 +88,7 @@ def word_sets(docs: DataFrame, words: int, similarity: float) -> DataFrame:
                 found = shingle_set(text.as_py(), words)
                 sizes.append(len(found))
                 digests.append(xxhash.xxh3_128_digest(found.tobytes()))
-                keys.append(np.unique(meeting_keys(found, similarity)).view(np.int64))
+                keys.append(meeting_keys(found, similarity).view(np.int64))
                 bits.append(bitmap(found).tobytes())
             ends = pa.array(np.cumsum([0, *map(len, keys)]).astype(np.int32))
             lists = pa.ListArray.from_arrays(ends, pa.array(np.concatenate([np.zeros(0, dtype=np.int64), *keys])))
@@ -140,7 +141,8 @@ _MEMBER = "tile long, doc_id long, n_shingles long, own boolean, part long, cros
 def tile_members(rows: DataFrame, similarity: float, tile_rows: int = 2000, tile_shingles: int = 2_000_000) -> DataFrame:
     """The members of each tile that may be similar to another one by their bitmaps.
 
-    ``rows`` has key, doc_id, n_shingles and bits. A tile holds the documents of a key whose sizes lie in one band
+    ``rows`` has key, its ``place`` among the ``keys`` of its document, doc_id, n_shingles, keys and bits. Two
+    documents that share several keys are only looked at under the first. A tile holds the documents of a key whose sizes lie in one band
     or the one below. One with more than ``tile_rows`` documents or ``tile_shingles`` shingles is dealt out by
     pairs of parts, so that every two documents still meet in one tile.
     """
@@ -148,10 +150,12 @@ def tile_members(rows: DataFrame, similarity: float, tile_rows: int = 2000, tile
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table, tile in _tiles(batches, similarity):
             found = np.zeros(len(table), dtype=bool)
+            earlier = np.array(table["keys"].to_pylist())[:, : table["place"][0].as_py()]
             for a, b, _ in tile.similar(_folded(table["bits"].to_pylist())):
-                found[a] = found[b] = True
+                first = ~((earlier[a] == earlier[b]) & (earlier[a] != 0)).any(axis=1)
+                found[a[first]] = found[b[first]] = True
             if found.any():
-                yield from table.drop_columns(["bits"]).filter(pa.array(found)).to_batches()
+                yield from table.drop_columns(["place", "keys", "bits"]).filter(pa.array(found)).to_batches()
 
     band = F.floor(F.log("n_shingles") / -math.log(similarity) + 1e-9)
     rows = rows.withColumn("own", F.explode(F.array(F.lit(True), F.lit(False)))).withColumn("band", F.when(F.col("own"), band).otherwise(band + 1))
@@ -160,7 +164,7 @@ def tile_members(rows: DataFrame, similarity: float, tile_rows: int = 2000, tile
     rows = rows.join(sizes.select("key", "band", parts.alias("parts")), ["key", "band"])
     rows = rows.withColumn("part", F.pmod(F.xxhash64("doc_id"), "parts")).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
     tile = F.xxhash64("key", "band", F.least("part", "other"), F.greatest("part", "other"))
-    rows = rows.select(tile.alias("tile"), "doc_id", "n_shingles", "own", "part", (F.col("part") != F.col("other")).alias("cross"), "bits")
+    rows = rows.select(tile.alias("tile"), "doc_id", "n_shingles", "own", "part", (F.col("part") != F.col("other")).alias("cross"), F.least("place", F.lit(_KEYS)).alias("place"), F.slice("keys", 1, _KEYS).alias("keys"), "bits")
     return rows.repartition("tile").sortWithinPartitions("tile", "n_shingles").mapInArrow(run, _MEMBER)
 
 
@@ -220,9 +224,9 @@ def overlapping(docs: DataFrame, words: int = 4, similarity: float = 0.85) -> Da
     same = full.groupBy("digest").agg(F.min("doc_id").alias("least"))
     copies = materialize(full.select("doc_id", "digest").join(same, "digest").where("doc_id <> least").select(F.col("doc_id").alias("b"), F.col("least").alias("a")), spark, "equal_sets")
     firsts = full.join(copies.select(F.col("b").alias("doc_id")), "doc_id", "left_anti")
-    keys = firsts.select("doc_id", F.explode("keys").alias("key")).repartition("key")
+    keys = firsts.select("doc_id", F.posexplode("keys").alias("place", "key")).where("key <> 0").repartition("key")
     shared = keys.groupBy("key").count().where("count > 1").select("key")
-    rows = materialize(keys.join(shared, "key"), spark, "shared_keys").join(sets.select("doc_id", "n_shingles", "bits"), "doc_id")
+    rows = materialize(keys.join(shared, "key"), spark, "shared_keys").join(sets.select("doc_id", "n_shingles", "keys", "bits"), "doc_id")
     members = materialize(tile_members(rows, similarity), spark, "overlap_tiles")
     found = hashed_sets(docs, materialize(members.select("doc_id").distinct(), spark, "overlap_documents"), words)
     edges = tile_links(members.join(found, "doc_id"), similarity).unionByName(copies.select("a", "b"))

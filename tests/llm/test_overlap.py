@@ -68,12 +68,12 @@ def test_tiles_connect_what_is_similar(spark, tile_rows):
     for i in range(60):
         text = " ".join(edited(rng, base, i // 3).split()[: rng.randint(200, 300)])
         found = overlap.shingle_set(text.encode(), 4)
-        rows.append((1, i, len(found), overlap.bitmap(found).tobytes(), found.tobytes(), text))
-    table = spark.createDataFrame(rows, "key long, doc_id long, n_shingles long, bits binary, hashes binary, text string")
-    members = overlap.tile_members(table.select("key", "doc_id", "n_shingles", "bits"), 0.85, tile_rows)
+        rows.append((1, i, len(found), overlap.bitmap(found).tobytes(), found.tobytes(), text, 0, [1] * 28))
+    table = spark.createDataFrame(rows, "key long, doc_id long, n_shingles long, bits binary, hashes binary, text string, place int, keys array<long>")
+    members = overlap.tile_members(table.drop("hashes", "text"), 0.85, tile_rows)
     edges = near_duplicates.connected(overlap.tile_links(members.join(table.select("doc_id", "hashes"), "doc_id"), 0.85))
     got = dict.fromkeys(range(60)) | {r.a: r.b for r in edges.collect()}
-    wanted, links = plain_join([(r[1], r[-1]) for r in rows])
+    wanted, links = plain_join([(r[1], r[5]) for r in rows])
     assert {i: i if x is None else x for i, x in got.items()} == {i: x for i, (_, x) in wanted.items()}
     assert len(links) > 20
 
@@ -86,4 +86,4 @@ def test_similar_sets_share_a_key():
             apart = rng.permutation(n)[: int(0.15 * n)]
             cut = rng.integers(0, len(apart) + 1)
             x, y = (np.delete(union, part) for part in (apart[:cut], apart[cut:]))
-            assert np.intersect1d(overlap.meeting_keys(x, 0.85), overlap.meeting_keys(y, 0.85)).size
+            assert (set(overlap.meeting_keys(x, 0.85).tolist()) & set(overlap.meeting_keys(y, 0.85).tolist())) - {0}
