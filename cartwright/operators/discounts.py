@@ -134,7 +134,7 @@ def revenue_net_of_discount(valid: DataFrame, products: DataFrame, cap: int = 10
 
     A line's discount is its gross revenue times the parsed percentage, with
     percentages above ``cap`` counted as ``cap`` (a discount cannot exceed the
-    price). A NULL discount takes nothing off and is counted in
+    price); ``orders_above_cap`` says how many these are. A NULL discount takes nothing off and is counted in
     ``orders_missing_discount``. Sums are exact; ``discount_amount`` rounds
     half-up to cents and ``net_revenue`` is gross minus that. Sales are summed
     per product before the catalogue join, so repeated catalogue rows multiply
@@ -146,6 +146,7 @@ def revenue_net_of_discount(valid: DataFrame, products: DataFrame, cap: int = 10
     per_product = valid.groupBy("product_id").agg(
         F.count(F.lit(1)).alias("orders"),
         F.count_if(D.isNull()).alias("orders_missing_discount"),
+        F.count_if(D > cap).alias("orders_above_cap"),
         F.sum(line_revenue()).alias("gross_revenue"),
         F.sum(off).alias("_off"),
     )
@@ -153,6 +154,7 @@ def revenue_net_of_discount(valid: DataFrame, products: DataFrame, cap: int = 10
     out = joined.groupBy("category").agg(
         F.sum("orders").cast("bigint").alias("orders"),
         F.sum("orders_missing_discount").cast("bigint").alias("orders_missing_discount"),
+        F.sum("orders_above_cap").cast("bigint").alias("orders_above_cap"),
         F.sum("gross_revenue").cast("decimal(38,2)").alias("gross_revenue"),
         F.round(F.coalesce(F.sum("_off"), F.lit(0)), 2).cast("decimal(38,2)").alias("discount_amount"),
     )
@@ -164,4 +166,5 @@ def revenue_net_of_discount(valid: DataFrame, products: DataFrame, cap: int = 10
         "discount_amount",
         (F.col("gross_revenue") - F.col("discount_amount")).cast("decimal(38,2)").alias("net_revenue"),
         ratio_half_up(F.col("discount_amount") * F.lit(100), F.col("gross_revenue"), 2, "decimal(9,2)").alias("discount_share_pct"),
+        "orders_above_cap",
     ).orderBy(F.desc("net_revenue"), F.asc_nulls_first("category"))

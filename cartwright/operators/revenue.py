@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cartwright.functions import line_revenue, ratio_half_up
+from cartwright.operators.cleaning import is_valid_sale
 
 MONEY = "decimal(38,2)"
 
@@ -247,3 +248,64 @@ def top_products_by_country(valid: DataFrame, k: int = 10) -> DataFrame:
     w = Window.partitionBy("country_clean").orderBy(F.desc("revenue"), F.asc("product_id"))
     ranked = rev.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
     return ranked.select("country_clean", F.col("rank").cast("int"), "product_id", "revenue")
+
+
+def revenue_change_drivers(valid: DataFrame) -> DataFrame:
+    """Each year's change in gross revenue, split into volume, price, new and lost products.
+
+    For a product sold in both years the volume effect is last year's revenue times its growth in units, rounded
+    half-up to cents, and the price effect is the rest of its change. So the four parts add up exactly. Each
+    product and year is also entered as the year before the next one, which makes the comparison one
+    aggregation instead of a join. Years whose previous year has no sales are absent; NULL is one product.
+    """
+    yearly = valid.where("order_dt is not null").groupBy("product_id", F.year("order_dt").alias("year")).agg(_revenue().alias("r"), _units().alias("q"))
+    entry = lambda shift, now: F.struct((F.col("year") + shift).alias("year"), F.lit(now).alias("now"))
+    both = yearly.select("product_id", "r", "q", F.explode(F.array(entry(0, True), entry(1, False))).alias("e")).select("product_id", "r", "q", "e.*")
+    part = lambda column, now: F.sum(F.when(F.col("now") == now, F.col(column)))
+    pairs = both.groupBy("product_id", "year").agg(
+        part("r", True).cast(MONEY).alias("r1"), part("q", True).alias("q1"), part("r", False).cast(MONEY).alias("r0"), part("q", False).alias("q0")
+    )
+    grown = F.col("r0") * (F.col("q1") - F.col("q0")).cast("decimal(19,0)")
+    pairs = pairs.withColumn("volume", ratio_half_up(grown, F.col("q0"), 2, MONEY))
+    stayed = F.col("r0").isNotNull() & F.col("r1").isNotNull()
+    total = lambda value: F.coalesce(F.sum(value), F.lit(0)).cast(MONEY)
+    out = pairs.groupBy("year").agg(
+        F.count("r1").alias("_now"),
+        F.count("r0").alias("_before"),
+        (total("r1") - total("r0")).cast(MONEY).alias("revenue_change"),
+        total(F.when(stayed, F.col("volume"))).alias("volume_effect"),
+        total(F.when(stayed, F.col("r1") - F.col("r0") - F.col("volume"))).alias("price_effect"),
+        total(F.when(F.col("r0").isNull(), F.col("r1"))).alias("new_products"),
+        (-total(F.when(F.col("r1").isNull(), F.col("r0")))).cast(MONEY).alias("lost_products"),
+    )
+    return out.where("_now > 0 and _before > 0").drop("_now", "_before").orderBy("year")
+
+
+def sales_reconciliation(raw: DataFrame, clean: DataFrame, products: DataFrame) -> DataFrame:
+    """Rows and value that each step between the raw feed and the category reports removes or adds.
+
+    Five rows in this order: received, repeated, invalid, uncatalogued, listed_again. Orders are summed per
+    product before they meet the catalogue's number of records for it.
+    """
+    value = F.coalesce(line_revenue(), F.lit(0))
+    valid = is_valid_sale()
+    sums = lambda **kinds: [x for k, (rows, amount) in kinds.items() for x in (F.coalesce(F.sum(rows), F.lit(0)).cast("bigint").alias(f"{k}_n"), F.coalesce(F.sum(amount), F.lit(0)).cast(MONEY).alias(f"{k}_v"))]
+    received = raw.agg(*sums(received=(F.lit(1), value)))
+    kept = clean.groupBy("product_id").agg(*sums(clean=(F.lit(1), value), valid=(valid.cast("int"), F.when(valid, value))))
+    listed = F.coalesce("listed", F.lit(0))
+    kept = kept.join(products.groupBy("product_id").agg(F.count("*").alias("listed")), "product_id", "left").agg(
+        *sums(
+            clean=("clean_n", "clean_v"),
+            valid=("valid_n", "valid_v"),
+            known=(F.when(listed > 0, F.col("valid_n")), F.when(listed > 0, F.col("valid_v"))),
+            joined=(listed * F.col("valid_n"), listed.cast("decimal(10,0)") * F.col("valid_v")),
+        )
+    )
+    stages = ["received", "clean", "valid", "known", "joined"]
+    names = ["received", "repeated", "invalid", "uncatalogued", "listed_again"]
+    steps = []
+    for k, (name, stage) in enumerate(zip(names, stages, strict=True)):
+        before = lambda kind, k=k: F.col(f"{stages[k - 1]}_{kind}") if k else F.lit(0)
+        rows, amount = F.col(f"{stage}_n"), F.col(f"{stage}_v")
+        steps.append(F.struct(F.lit(name).alias("step"), (rows - before("n")).cast("bigint").alias("row_change"), (amount - before("v")).cast(MONEY).alias("revenue_change"), rows.alias("rows_after"), amount.alias("revenue_after")))
+    return received.crossJoin(kept).select(F.inline(F.array(*steps)))  # one row beside one row

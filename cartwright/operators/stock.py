@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cartwright.config import (
@@ -16,7 +16,7 @@ from cartwright.config import (
     OVERSTOCK_RATIO,
     RECENT_SALES_SINCE,
 )
-from cartwright.functions import inventory_status, ratio_half_up
+from cartwright.functions import inventory_status, parse_date, ratio_half_up, standardize_country
 
 WAREHOUSE_COUNTRIES = ("Czech Republic", "Germany", "Poland")
 
@@ -199,3 +199,57 @@ def stock_value_by_country(inventory: DataFrame, products: DataFrame) -> DataFra
         F.coalesce(F.sum(value), F.lit(0)).cast("decimal(38,2)").alias("stock_value"),
     )
     return out.orderBy(F.desc("stock_value"), F.asc_nulls_first("country_clean"))
+
+
+def stock_by_buyer_country(inventory: DataFrame) -> DataFrame:
+    """Raw stock rows with their country named as orders name it, so that all ten countries meet their sales."""
+    return inventory.withColumns({"country_clean": standardize_country("warehouse_country"), "last_stock_dt": parse_date("last_stock_update")})
+
+
+def stock_rebalancing_plan(inventory: DataFrame, valid: DataFrame, since: str = RECENT_SALES_SINCE) -> DataFrame:
+    """Units of each product to move between countries so that its stock follows its recent sales.
+
+    ``inventory`` comes from :func:`stock_by_buyer_country`. A product's stock is shared out in proportion to
+    its recent units in each country, in whole units: shares are rounded down, and the units left over go to
+    the largest fractions cut off. A product without recent sales stays where it is. Moves add up to 0.
+    """
+    rows = latest_stock_snapshot(inventory).join(recent_sales(valid, since), ["product_id", "country_clean"], "left")
+    rows = rows.select(
+        "product_id",
+        "country_clean",
+        F.greatest(F.coalesce("stock_quantity", F.lit(0)), F.lit(0)).cast("bigint").alias("stock"),
+        F.coalesce("total_sales", F.lit(0)).cast("bigint").alias("recent_units"),
+    )
+    product = Window.partitionBy("product_id")
+    rows = rows.withColumns({"_stock": F.sum("stock").over(product), "_units": F.sum("recent_units").over(product)})
+    share = F.col("_stock").cast("decimal(19,0)") * F.col("recent_units").cast("decimal(19,0)")
+    rows = rows.withColumn("_cut", F.when(F.col("_units") > 0, share % F.col("_units")))
+    rows = rows.withColumn("_share", F.when(F.col("_units") > 0, (share - F.col("_cut")) / F.col("_units")).cast("bigint"))
+    left = F.col("_stock") - F.sum("_share").over(product)
+    place = F.row_number().over(product.orderBy(F.desc("_cut"), "country_clean"))
+    rows = rows.withColumns({"_left": left, "_place": place})
+    target = F.coalesce(F.col("_share") + (F.col("_place") <= F.col("_left")).cast("bigint"), "stock")
+    return rows.select("product_id", "country_clean", "stock", "recent_units", target.alias("target_stock"), (target - F.col("stock")).alias("move_units"))
+
+
+def stock_on_hand_estimate(inventory: DataFrame, valid: DataFrame) -> DataFrame:
+    """Today's stock per product and country: the latest count less the units sold after its day.
+
+    ``inventory`` comes from :func:`stock_by_buyer_country`; rows without country, figure or date are no counts.
+    ``sold_out_dt`` is the day on which sales since the count reached it. Sales are summed per day first, so
+    a best-selling product brings one row per day to the join.
+    """
+    counts = inventory.where("country_clean is not null and stock_quantity is not null and last_stock_dt is not null")
+    latest = counts.groupBy("product_id", "country_clean").agg(F.max(F.struct("last_stock_dt", "stock_quantity")).alias("count"))
+    latest = latest.select("product_id", "country_clean", "count.last_stock_dt", F.col("count.stock_quantity").alias("counted_stock"))
+    days = valid.where("order_dt is not null").groupBy("product_id", "country_clean", "order_dt").agg(F.sum("quantity").cast("bigint").alias("units"))
+    later = latest.join(days, ["product_id", "country_clean"]).where(F.col("order_dt") > F.col("last_stock_dt"))
+    so_far = Window.partitionBy("product_id", "country_clean").orderBy("order_dt").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    later = later.withColumn("_sold", F.sum("units").over(so_far))
+    sold = later.groupBy("product_id", "country_clean").agg(
+        F.sum("units").alias("_units"), F.min(F.when(F.col("_sold") >= F.col("counted_stock"), F.col("order_dt"))).alias("sold_out_dt")
+    )
+    units = F.coalesce("_units", F.lit(0)).cast("bigint")
+    return latest.join(sold, ["product_id", "country_clean"], "left").select(
+        "product_id", "country_clean", "last_stock_dt", "counted_stock", units.alias("sold_since"), (F.col("counted_stock") - units).alias("expected_stock"), "sold_out_dt"
+    )

@@ -19,6 +19,7 @@ JOB_MODULES = (
     "cartwright.plans.incremental",
     "cartwright.plans.models",
     "cartwright.plans.runs",
+    "cartwright.plans.lasting",
     "cartwright.streaming.jobs",
 )
 

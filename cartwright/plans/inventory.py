@@ -62,3 +62,13 @@ def stock_value_by_category(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stock on hand valued at list price per catalogue category, to see where capital sits."""
     raw = load_raw(spark, tables_dir)
     return catalogue.stock_value_by_category(raw["inventory"], raw["products"])
+
+
+def stock_rebalancing_plan(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Units of each product to move between warehouse countries so that stock follows recent sales."""
+    return stock.stock_rebalancing_plan(stock.stock_by_buyer_country(inputs.raw_inventory(spark, tables_dir)), inputs.valid_sales(spark, tables_dir))
+
+
+def stock_on_hand_estimate(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stock per product and country estimated from its last count and the sales since."""
+    return stock.stock_on_hand_estimate(stock.stock_by_buyer_country(inputs.raw_inventory(spark, tables_dir)), inputs.valid_sales(spark, tables_dir))

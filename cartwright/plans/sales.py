@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartwright.functions import ratio_half_up
-from cartwright.operators import revenue
+from cartwright.operators import history, revenue
 from cartwright.operators.ranking import global_rank_and_running_sum
 from cartwright.plans import inputs
+from cartwright.sources.store import materialize
 
 
 def revenue_by_year(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -93,3 +94,23 @@ def product_revenue_pareto(spark: SparkSession, tables_dir: str) -> DataFrame:
     total = per_product.select(F.sum("revenue")).scalar()
     share = ratio_half_up(F.col("running") * F.lit(100), total, 2, "decimal(5,2)")
     return ranked.select("product_id", "rank", "revenue", share.alias("cum_share_pct"))
+
+
+def revenue_change_drivers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each year's change in gross revenue, split into volume, price, new and lost products."""
+    return revenue.revenue_change_drivers(inputs.valid_sales(spark, tables_dir))
+
+
+def revenue_restatements(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How each order month's revenue looked at every month end at which it had changed."""
+    return history.revenue_restatements(inputs.raw_sales(spark, tables_dir))
+
+
+def order_version_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every state of every order with its time span; stored and published as the view ``order_version_history``."""
+    return materialize(history.order_version_history(inputs.raw_sales(spark, tables_dir)), spark, "order_version_history", view="order_version_history")
+
+
+def sales_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows and value that each step between the raw feed and the category reports removes or adds."""
+    return revenue.sales_reconciliation(inputs.raw_sales(spark, tables_dir), inputs.clean_sales(spark, tables_dir), inputs.raw_products(spark, tables_dir))

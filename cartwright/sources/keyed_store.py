@@ -19,11 +19,12 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from cartwright.sources.store import path_exists
+
 COMMIT_SCHEMA = T.StructType(
     [
         T.StructField("run", T.IntegerType()),
@@ -47,10 +48,9 @@ class KeyedStore:
         return F.pmod(F.xxhash64(*[F.col(k) for k in self.keys]), F.lit(self.buckets)).cast("int")
 
     def commits(self) -> DataFrame:
-        try:
-            return self.spark.read.schema(COMMIT_SCHEMA).parquet(f"{self.root}/commits")
-        except AnalysisException:
+        if not path_exists(self.spark, f"{self.root}/commits"):
             return self.spark.createDataFrame([], COMMIT_SCHEMA)
+        return self.spark.read.schema(COMMIT_SCHEMA).parquet(f"{self.root}/commits")
 
     def last_run(self) -> tuple[int | None, object]:
         """(latest committed run, its mark), or (None, None) before the first commit."""
@@ -71,10 +71,9 @@ class KeyedStore:
         stored_schema = T.StructType(
             self.schema.fields + [T.StructField("run", T.IntegerType()), T.StructField("bucket", T.IntegerType())]
         )
-        try:
-            data = self.spark.read.schema(stored_schema).parquet(f"{self.root}/data")
-        except AnalysisException:
+        if not path_exists(self.spark, f"{self.root}/data"):
             return self.spark.createDataFrame([], self.schema)
+        data = self.spark.read.schema(stored_schema).parquet(f"{self.root}/data")
         current = self._current_runs()
         if buckets is not None:
             current = current.where(F.col("bucket").isin(buckets))

@@ -17,15 +17,17 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cartwright.operators.latest import RAW_COLUMNS
 from cartwright.schemas import SALES_ORDERS
+from cartwright.sources.store import path_exists
 from cartwright.sources.tables import table_path
 
+ORDER_DETAILS = [c for c in RAW_COLUMNS if c not in ("order_id", "ingested_at")]
+
 
 def table_feed(spark: SparkSession, tables_dir: str, name: str = "sales_orders") -> DataFrame:
     """A stored raw table as a stream, whether it is one Parquet file or a folder of part files.
@@ -51,7 +53,7 @@ def read_feed(
 
 def _arrival_order() -> list[Column]:
     fields = [F.unix_micros("ingested_at").alias("t")]
-    for i, c in enumerate([c for c in RAW_COLUMNS if c not in ("order_id", "ingested_at")]):
+    for i, c in enumerate(ORDER_DETAILS):
         fields += [F.col(c).isNull().alias(f"n{i}"), F.col(c).alias(f"v{i}")]
     return fields
 
@@ -59,7 +61,7 @@ def _arrival_order() -> list[Column]:
 def first_arrivals(feed: DataFrame) -> DataFrame:
     """Streaming aggregation per order_id: the first-arriving row, the row count so far,
     the first and last ingested_at, and the first and latest batch times of the id."""
-    first = F.min(F.struct(*_arrival_order(), F.struct(*RAW_COLUMNS).alias("row")))
+    first = F.min(F.struct(*_arrival_order()))
     # In a streaming query the current timestamp is the micro-batch time, fixed in
     # the offset log, so a replayed batch sees the same value.
     feed = feed.withColumn("_batch_time", F.current_timestamp())
@@ -77,7 +79,9 @@ def first_arrivals(feed: DataFrame) -> DataFrame:
 def new_first_rows(updates: DataFrame) -> DataFrame:
     """From a micro-batch of :func:`first_arrivals` updates, the raw rows of ids new in this batch."""
     fresh = updates.where(F.col("_seen_first") == F.col("_seen_last"))
-    return fresh.select(*[F.col(f"_first.row.{c}").alias(c) for c in RAW_COLUMNS])
+    columns = {c: F.col(f"_first.v{i}") for i, c in enumerate(ORDER_DETAILS)}
+    columns |= {"order_id": F.col("order_id"), "ingested_at": F.timestamp_micros("_first.t")}
+    return fresh.select(*[columns[c].alias(c) for c in RAW_COLUMNS])
 
 
 def write_batch(df: DataFrame, sink: str, batch_id: int) -> None:
@@ -88,10 +92,9 @@ def write_batch(df: DataFrame, sink: str, batch_id: int) -> None:
 def read_batches(spark: SparkSession, sink: str, schema: T.StructType) -> DataFrame:
     """All micro-batch outputs of a sink, with their ``batch_id``."""
     full = T.StructType(schema.fields + [T.StructField("batch_id", T.LongType())])
-    try:
-        return spark.read.schema(full).parquet(sink)
-    except AnalysisException:
+    if not path_exists(spark, sink):
         return spark.createDataFrame([], full)
+    return spark.read.schema(full).parquet(sink)
 
 
 def run_until_caught_up(

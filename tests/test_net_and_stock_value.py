@@ -51,11 +51,17 @@ def test_revenue_net_of_discount(frames):
     # Home: product 1 counted twice; 150% is capped at 100% (20.00 off) and 12.5% of 9.99 is 1.24875.
     # (20.00 + 1.24875) x 2 = 42.4975 -> 42.50 off 59.98 gross; 42.50 / 59.98 = 70.857%.
     assert rows(discounts.revenue_net_of_discount(valid, products)) == [
-        ("Home", 4, 0, D("59.98"), D("42.50"), D("17.48"), D("70.86")),
-        ("Tech", 2, 1, D("12.77"), D("0.00"), D("12.77"), D("0.00")),
+        ("Home", 4, 0, D("59.98"), D("42.50"), D("17.48"), D("70.86"), 2),
+        ("Tech", 2, 1, D("12.77"), D("0.00"), D("12.77"), D("0.00"), 0),
     ]
 
 
+def test_discount_bands_by_category(frames):
+    # Product 1 is listed twice, so its orders of 20.00 and 9.99 count twice; product 9 is in no category.
+    found = discounts.discount_band_by_category(frames[0], frames[1])
+    assert sorted(rows(found)) == [("Home", "10-20%", 2, 6, D("10")), ("Home", "30%+", 2, 4, D("20"))]
+
+
 def test_stock_value_by_country(frames):
     _, products, inventory = frames
     # Poland: 10 x 4.00 + 4 x 2.50; the -5 row adds a row but no units. AT stays AT.

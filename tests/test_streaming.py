@@ -112,3 +112,18 @@ def test_feed_reads_a_file_or_a_folder_of_parts(spark, tmp_path):
     spark.read.parquet(f"{whole}/sales_orders.parquet").repartition(3).write.parquet(str(tmp_path / "sales_orders.parquet"))
     days = [sorted(map(tuple, jobs.stream_revenue_by_day(spark, d).collect()), key=str) for d in (whole, str(tmp_path))]
     assert days[0] and days[0] == days[1]
+
+
+def test_restart_with_state_on_disk(spark, tmp_path):
+    settings = {
+        "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+        "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    }
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        sink = _run_twice(spark, tmp_path, jobs.clean_first_arrivals)
+        assert_same(read_batches(spark, sink, CLEAN_SALES_ORDERS).drop("batch_id"), data_dir("odd"), reference_sql("stream_clean_sales"))
+    finally:
+        for name in settings:
+            spark.conf.unset(name)
