@@ -43,32 +43,72 @@ KINDS: list[tuple[str, str, Callable[[Column], Column]]] = [
     ("card", _CARD, lambda m: (F.length(_digits(m)) <= 19) & F.call_function("luhn_check", _digits(m))),
     ("phone", _PHONE, lambda m: F.length(_digits(m)).between(9, 15)),
 ]
+_FAR = 2**31 - 1
 _SPAN = "array<struct<start:int,rank:int,end:int,kind:string,value:string,context:string>>"
 
 
-def _spans(matches: Column, gaps: Column, rank: int, kind: str | None) -> Column:
-    """Matches with their places, from the texts between them; ``end`` is exclusive, in code points."""
+def _computed(rows: DataFrame, **columns: Column) -> DataFrame:
+    """``rows`` with further columns, each evaluated once per row.
 
-    def add(state: Column, i: Column) -> Column:
-        gap, match = F.element_at(gaps, i), F.element_at(matches, i)
-        start = state["at"] + F.length(gap)
-        context = F.trim(F.regexp_extract(F.lower(F.right(gap, F.lit(80))), r"(\S+\s+)?\S+\s*$", 0))
-        found = F.struct(start.alias("start"), F.lit(rank).alias("rank"), (start + F.length(match)).alias("end"), F.lit(kind).cast("string").alias("kind"), match.alias("value"), context.alias("context"))
-        return F.struct((start + F.length(match)).alias("at"), F.concat(state["found"], F.array(found)).cast(_SPAN).alias("found"))
+    An expression that a lambda refers to is otherwise evaluated anew for each element of its array.
+    """
+    return rows.select("*", F.inline(F.array(F.struct(*[c.alias(name) for name, c in columns.items()]))))
 
-    begin = F.struct(F.lit(0).alias("at"), F.array().cast(_SPAN).alias("found"))
-    placed = F.aggregate(F.sequence(F.lit(1), F.size(matches)), begin, add, lambda state: state["found"])
-    return F.when(F.size(matches) > 0, placed).otherwise(F.array().cast(_SPAN))
 
+def _running(values: Column, combine: Callable[[Column, Column], Column], begin: int) -> Column:
+    """``combine`` of all values up to each one. Blocks of about the root of their number keep the copying small."""
 
-def with_pattern_spans(docs: DataFrame, text: str, into: str) -> DataFrame:
-    """Add the array column ``into``: every match of the fixed patterns, by start and then kind."""
-    columns = docs.columns
+    def scan(part: Column, first: Column) -> Column:
+        return F.aggregate(part, F.array(first), lambda found, x: F.concat(found, F.array(combine(F.element_at(found, -1), x))))
+
+    size = F.greatest(F.ceil(F.sqrt(F.size(values))), F.lit(1)).cast("int")
+    starts = F.sequence(F.lit(0), F.greatest(F.size(values) - 1, F.lit(0)), size)
+    parts = F.transform(starts, lambda at: F.slice(values, at + 1, size))
+    first = F.lit(begin)
+    before = scan(F.transform(parts, lambda part: F.aggregate(part, first, lambda a, b: combine(a, b))), first)
+    scanned = F.zip_with(parts, F.slice(before, F.lit(1), F.size(parts)), lambda part, at: F.slice(scan(part, at), F.lit(2), F.size(part)))
+    return F.flatten(scanned)
+
+
+def _with_spans(rows: DataFrame, text: Column, patterns: list[tuple[str, str | None]]) -> DataFrame:
+    """Add an array column ``spans_<i>`` for each pattern and kind; ``end`` is exclusive, in code points."""
+    columns, numbers = rows.columns, range(len(patterns))
+    found = {f"m{i}": F.regexp_extract_all(text, F.lit(p), F.lit(0)) for i, (p, _) in enumerate(patterns)}
+    rows = _computed(rows, **found, **{f"g{i}": F.split(text, p, -1) for i, (p, _) in enumerate(patterns)})
+    lengths = [[F.transform(f"{x}{i}", F.length) for x in "gm"] for i in numbers]
+    rows = _computed(rows, **{f"s{i}": F.zip_with(F.slice(gaps, F.lit(1), F.size(matches)), matches, lambda a, b: a + b) for i, (gaps, matches) in enumerate(lengths)})
+    rows = _computed(rows, **{f"e{i}": _running(F.col(f"s{i}"), lambda a, b: a + b, 0) for i in numbers})
+
+    def span(i: int) -> Callable[[Column, Column], Column]:
+        def build(match: Column, k: Column) -> Column:
+            end = F.get(f"e{i}", k)
+            context = F.trim(F.regexp_extract(F.lower(F.right(F.get(f"g{i}", k), F.lit(80))), r"(\S+\s+)?\S+\s*$", 0))
+            kind = F.lit(patterns[i][1]).cast("string")
+            return F.struct((end - F.length(match)).alias("start"), F.lit(i).alias("rank"), end.alias("end"), kind.alias("kind"), match.alias("value"), context.alias("context"))
+
+        return build
+
+    return _computed(rows, **{f"spans_{i}": F.transform(f"m{i}", span(i)).cast(_SPAN) for i in numbers}).select(*columns, *[f"spans_{i}" for i in numbers])
+
+
+def _valid(spans: str, valid: Callable[[Column], Column]) -> Column:
+    return F.filter(spans, lambda s: valid(s["value"]))
+
+
+def with_identifiers(rows: DataFrame, text: str = "text") -> DataFrame:
+    """Add ``base``, every match of the fixed patterns by start and then kind, and ``other``, identifiers apart from them."""
+    columns = rows.columns
     value = F.coalesce(F.col(text), F.lit(""))
-    docs = docs.withColumns({f"{into}_{k}": F.regexp_extract_all(value, F.lit(pattern), F.lit(0)) for k, pattern, _ in KINDS})
-    docs = docs.withColumns({f"{into}_{k}": _spans(F.col(f"{into}_{k}"), F.split(value, pattern, -1), i, k) for i, (k, pattern, _) in enumerate(KINDS)})
-    kept = [F.filter(f"{into}_{k}", lambda s: valid(s["value"])) for k, _, valid in KINDS]
-    return docs.select(*columns, F.array_sort(F.concat(*kept)).alias(into))
+    rows = _with_spans(rows, value, [*[(p, k) for k, p, _ in KINDS], (_IDENTIFIER, None)])
+    kept = [_valid(f"spans_{i}", valid) for i, (_, _, valid) in enumerate(KINDS)]
+    rows = _computed(rows, base=F.array_sort(F.concat(*kept)))
+    rows = _computed(rows, every=F.array_sort(F.concat("base", f"spans_{len(KINDS)}")))
+    ends = F.transform("every", lambda s: F.when(s["kind"].isNotNull(), s["end"]).otherwise(0))
+    starts = F.reverse(F.transform("every", lambda s: F.when(s["kind"].isNotNull(), s["start"]).otherwise(_FAR)))
+    rows = _computed(rows, ends=ends, starts=starts)
+    rows = _computed(rows, reached=_running(F.col("ends"), F.greatest, 0), next=F.reverse(_running(F.col("starts"), F.least, _FAR)))
+    apart = F.filter("every", lambda s, i: s["kind"].isNull() & (F.get("reached", i) <= s["start"]) & (F.get("next", i) >= s["end"]))
+    return rows.select(*columns, "base", apart.alias("other"))
 
 
 def trusted_contexts(spans: DataFrame, rounds: int = 3, prior: float = 2.0) -> DataFrame:
@@ -103,11 +143,8 @@ def find_personal_data(docs: DataFrame, least_trust: float = 0.6) -> DataFrame:
     in code points), kind and value. A NULL text counts as empty; repeated rows get the same
     spans, other columns are ignored, an empty table gives no rows.
     """
-    value = F.coalesce("text", F.lit(""))
-    rows = docs.select("doc_id", "text", F.xxhash64("doc_id", "text").alias("row_key"), F.regexp_extract_all(value, F.lit(_IDENTIFIER), F.lit(0)).alias("other"))
-    rows = with_pattern_spans(rows.withColumn("other", _spans(F.col("other"), F.split(value, _IDENTIFIER, -1), len(KINDS), None)), "text", "base")
-    apart = F.filter("other", lambda o: ~F.exists("base", lambda b: (b["start"] < o["end"]) & (o["start"] < b["end"])))
-    rows = materialize(rows.select("row_key", "doc_id", "base", apart.alias("other")), docs.sparkSession, "personal_data")
+    rows = with_identifiers(docs.select("doc_id", "text", F.xxhash64("doc_id", "text").alias("row_key")))
+    rows = materialize(rows.select("row_key", "doc_id", "base", "other"), docs.sparkSession, "personal_data")
     spans = rows.select("row_key", F.explode(F.concat("base", "other")).alias("span")).select("row_key", "span", "span.*")
     trust = trusted_contexts(spans).where(F.col("trust") >= least_trust)
     best = trust.groupBy("context").agg(F.max_by("kind", F.struct("trust", "kind")).alias("likeliest"), F.max(F.when(F.col("kind") == "email", F.col("kind"))).alias("address"))
@@ -124,24 +161,26 @@ def listed(spans: Column) -> Column:
     return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"].cast("string"), s["end"].cast("string"))), ",")
 
 
-def masked(text: Column, spans: Column) -> Column:
-    """``text`` with each span, given by start, replaced by its kind in brackets; overlapping spans give one placeholder."""
+def masked(rows: DataFrame, text: str, spans: str) -> DataFrame:
+    """``rows`` with each span of ``text``, given by start, replaced by its kind in brackets; overlapping ones give one placeholder."""
+    columns = rows.columns
+    rows = _computed(rows, __ends=F.transform(spans, lambda s: s["end"]))
+    rows = _computed(rows, __reached=F.concat(F.array(F.lit(0)), _running(F.col("__ends"), F.greatest, 0)))
 
-    def cut(state: Column, s: Column) -> Column:
-        new = s["start"] >= state["at"]
-        piece = F.concat(state["out"], F.substring(text, state["at"] + 1, s["start"] - state["at"]), F.lit("["), F.upper(s["kind"]), F.lit("]"))
-        return F.struct(F.greatest(state["at"], s["end"]).alias("at"), F.when(new, piece).otherwise(state["out"]).alias("out"))
+    def piece(s: Column, i: Column) -> Column:
+        at = F.get("__reached", i)
+        return F.when(s["start"] >= at, F.concat(F.substring(text, at + 1, s["start"] - at), F.lit("["), F.upper(s["kind"]), F.lit("]"))).otherwise("")
 
-    begin = F.struct(F.lit(0).alias("at"), F.lit("").alias("out"))
-    whole = F.aggregate(spans, begin, cut, lambda state: F.concat(state["out"], F.substring(text, state["at"] + 1, F.length(text))))
-    return F.when(F.size(spans) > 0, whole).otherwise(text)
+    rest = F.substring(text, F.element_at("__reached", -1) + 1, F.length(text))
+    whole = F.concat(F.array_join(F.transform(spans, piece), ""), rest)
+    return rows.withColumn(text, F.when(F.size(spans) > 0, whole).otherwise(F.col(text))).select(*columns)
 
 
 def mask_personal_data(docs: DataFrame) -> DataFrame:
     """``docs`` with personal data in ``text`` replaced by placeholders; rows, order of columns and NULL texts stay."""
     columns = docs.columns
     found = find_personal_data(docs).where((F.size("base") > 0) | (F.size("discovered") > 0))
-    spans = found.select("row_key", F.array_sort(F.concat("base", "discovered")).alias("__spans")).dropDuplicates(["row_key"])
-    joined = docs.withColumn("__key", F.xxhash64("doc_id", "text")).join(spans.withColumnRenamed("row_key", "__key"), "__key", "left")
-    text = F.when(F.col("__spans").isNull(), F.col("text")).otherwise(masked(F.col("text"), F.col("__spans")))
-    return joined.withColumn("text", text).select(*columns)
+    spans = found.select(F.col("row_key").alias("__key"), F.col("doc_id").alias("__doc"), F.array_sort(F.concat("base", "discovered")).alias("__spans")).dropDuplicates(["__key", "__doc"])
+    same = (F.col("__key") == F.xxhash64("doc_id", "text")) & F.col("__doc").eqNullSafe(F.col("doc_id"))
+    joined = docs.join(spans, same, "left").withColumn("__spans", F.coalesce("__spans", F.array().cast(_SPAN)))
+    return masked(joined, "text", "__spans").select(*columns)

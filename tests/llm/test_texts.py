@@ -5,6 +5,7 @@ import hashlib
 import io
 import os
 import random
+import re
 from functools import cache
 
 import numpy as np
@@ -112,6 +113,34 @@ def test_personal_data_by_pattern_and_by_context(spark):
     assert (masked[51].text, masked[52].text, masked[54].text, masked[0].base) == (None, "", rows[-1][1], "x")
 
 
+def plain_spans(text):
+    digits = lambda m: re.sub("[^0-9]", "", m)
+    luhn = lambda d: sum(sum(divmod(int(c) * (1 + k % 2), 10)) for k, c in enumerate(reversed(d))) % 10 == 0
+    kinds = [
+        ("email", r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", lambda m: True),
+        ("ip", r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)", lambda m: max(map(int, m.split("."))) <= 255),
+        ("card", r"[0-9]([\x20-]?[0-9])+", lambda m: 12 <= len(digits(m)) <= 19 and luhn(digits(m))),
+        ("phone", r"\+[0-9][\x20().0-9-]+[0-9]", lambda m: 9 <= len(digits(m)) <= 15),
+    ]
+    found = [(m.start(), i, m.end(), k) for i, (k, p, valid) in enumerate(kinds) for m in re.finditer(p, text or "") if valid(m[0])]
+    return ",".join(f"{k}:{a}:{b}" for a, _, b, k in sorted(found))
+
+
+def test_pattern_spans_match_plain_patterns_in_any_number(spark):
+    # All data is made up for this test.
+    rng = random.Random(9)
+    parts = ["a@b.com", "é🎉", "1.2.3.4", "300.1.1.1", "4111 1111 1111 1111", "+1 (555) 010-2345", "12", "@", ".", "-", " ", " ", "x", "\n", "+", "x_%y@z-1.co.uk", "4000-0000-0000-0002"]
+    texts = ["".join(rng.choice(parts) for _ in range(rng.randint(0, 40))) for _ in range(1500)]
+    texts += [None, "", "".join(f"user{i}@example.org, " for i in range(60_000)), "".join(f"ü 10.0.{i % 300}.7 and 5550{i:06} " for i in range(20_000))]
+    rows = spark.createDataFrame([(i, t) for i, t in enumerate([*texts, *texts[:50]])], "doc_id long, text string")
+    found = personal_data.with_identifiers(rows.repartition(4)).select("doc_id", "text", personal_data.listed(F.col("base")).alias("base"), "base", "other")
+    for r in found.toDF("doc_id", "text", "listed", "base", "other").collect():
+        assert r.listed == plain_spans(r.text)
+        assert all(r.text[s.start : s.end] == s.value for s in r.other)
+        if len(r.base) < 100:
+            assert not any(b.start < o.end and o.start < b.end for o in r.other for b in r.base)
+
+
 def test_personal_data_in_several_words(spark):
     # Addresses, numbers and names are made up for this test.
     rows = [(i, f"Please call me at +1 (555) 010-{1000 + i} today or write mail to user{i}@example.org now") for i in range(12)]
