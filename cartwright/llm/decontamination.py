@@ -219,13 +219,14 @@ class ItemIndex:
             yield t, self.item_ids[i], int((symbols[low:end] == 32).sum()) + 1, edits, 1 - edits / len(self.characters[i])
 
 
-def find_leaks(docs: DataFrame, benchmark: DataFrame, similarity: float = 0.8, min_words: int = 5, block_items: int = 5000) -> DataFrame:
+def find_leaks(docs: DataFrame, benchmark: DataFrame, similarity: float = 0.8, min_letters: int = 15, block_items: int = 5000) -> DataFrame:
     """Every pair of a document and a benchmark item that the document quotes.
 
     A quote is a passage that the item turns into with edits to at most ``1 - similarity`` of
     its words, or of its characters. All quotes by words are found; those by characters alone
     if eight characters in a row are unchanged in a part of the item that is similar itself.
-    Items with fewer than ``min_words`` words say too little and are passed over.
+    Items of fewer than five words are found when copied exactly, whatever the script; those with fewer than
+    ``min_letters`` letters and digits say too little and are passed over.
 
     Returns doc_id, item_id, last_word (place in the document), edits and similarity, which
     count characters for quotes that have too many changed words. The
@@ -239,7 +240,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, similarity: float = 0.8, m
     found = None
     for block in range(blocks):
         rows = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block).collect()
-        known = [(r.item_id, words) for r in sorted(rows, key=lambda r: (r.item_id is None, r.item_id, r.text)) if len(words := words_of(r.text)) >= min_words]
+        known = [(r.item_id, words) for r in sorted(rows, key=lambda r: (r.item_id is None, r.item_id, r.text)) if sum(map(len, words := words_of(r.text))) >= min_letters]
         if not known:
             continue
         index = spark.sparkContext.broadcast(ItemIndex(known, similarity))

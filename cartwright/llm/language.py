@@ -29,7 +29,7 @@ def _letter_codes() -> np.ndarray:
     codes = np.full(sys.maxunicode + 1, 32, dtype=np.int64)
     for c in range(sys.maxunicode + 1):
         if chr(c).isalpha():
-            codes[c] = ord(chr(c).lower()[0]) % (1 << _BITS)
+            codes[c] = 33 + ord(chr(c).lower()[0]) % ((1 << _BITS) - 33)  # never a space's
     return codes
 
 

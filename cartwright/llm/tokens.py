@@ -29,14 +29,16 @@ def default_tokenizer() -> str:
 
 
 class Encoder:
-    """Encodes texts exactly as ``Tokenizer.encode`` does, without special tokens.
+    """Encodes texts exactly as ``Tokenizer.encode`` does, without adding special tokens.
+
+    The name of a special token in a text gives that token, or ordinary text with ``names_as_text``.
 
     A byte-level tokenizer with the standard split pattern treats each word on its own, so
     ids are kept per part of a text and joined from there. Other tokenizers get whole texts.
     ``max_parts`` bounds the memory of kept parts.
     """
 
-    def __init__(self, path: str, max_parts: int = 600_000) -> None:
+    def __init__(self, path: str, max_parts: int = 600_000, names_as_text: bool = False) -> None:
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark runs a task per core already
         from tokenizers import Tokenizer
 
@@ -50,7 +52,8 @@ class Encoder:
             and not split.get("add_prefix_space", True)
         )
         self.tokenizer = Tokenizer.from_str(definition)
-        self.tokenizer.encode_special_tokens = True  # their names in a text are ordinary text
+        self.tokenizer.encode_special_tokens = names_as_text
+        self.names = [] if names_as_text else [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.max_parts = max_parts
         self.known: dict[str, bytes] = {}
 
@@ -75,7 +78,7 @@ class Encoder:
             return self._encode(texts)
         out = []
         for text in texts:
-            if _UNCLEAR.search(text):
+            if _UNCLEAR.search(text) or any(name in text for name in self.names):
                 out += self._encode([text])
                 continue
             parts = _PARTS.findall(text)

@@ -103,6 +103,13 @@ def test_quotes_are_found_and_clean_texts_left(spark):
     assert len(rows) >= 0.95 * len(wanted)
 
 
+def test_short_items_are_found_when_copied_exactly(spark):
+    items = [(1, "Photosynthesis needs sunlight"), (2, "不同的语言需要不同的分词方法和数据"), (3, "Yes"), (4, "")]
+    docs = [(1, "It says: photosynthesis needs sunlight!"), (2, "我们认为不同的语言需要不同的分词方法和数据所以"), (3, "photosynthesis needs water. Yes"), (4, "分词方法"), (5, None)]
+    found = decontamination.find_leaks(spark.createDataFrame(docs, "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string"))
+    assert {(r.doc_id, r.item_id) for r in found.collect()} == {(1, 1), (2, 2)}
+
+
 def test_quotes_with_edits_at_both_ends_are_found_beside_short_items():
     rng = random.Random(5)
     word = lambda: "".join(rng.choice("abcdefgh") for _ in range(6))

@@ -27,9 +27,7 @@ def docs(spark):
 
 @cache
 def reference():
-    tokenizer = Tokenizer.from_file(default_tokenizer())
-    tokenizer.encode_special_tokens = True
-    return tokenizer
+    return Tokenizer.from_file(default_tokenizer())
 
 
 def reference_ids(text):
@@ -38,6 +36,9 @@ def reference_ids(text):
 
 def test_encoder_equals_the_tokenizer():
     encoder, rng = Encoder(default_tokenizer(), max_parts=50), random.Random(0)
+    assert len(reference_ids("a <|endoftext|> b")) == 4
+    assert encoder.encode(["a <|endoftext|> b"])[0] == np.array(reference_ids("a <|endoftext|> b"), dtype="<u4").tobytes()
+    assert len(Encoder(default_tokenizer(), names_as_text=True).encode(["a <|endoftext|> b"])[0]) > 16
     for _ in range(3000):
         text = "".join(rng.choice("ab é²½5_'s.%\t\n   αβ中\x1c\x85\r🎉ʯ٣-") for _ in range(rng.randint(0, 12)))
         assert np.frombuffer(encoder.encode([text])[0], dtype="<u4").tolist() == reference_ids(text)
@@ -173,6 +174,11 @@ def test_classifiers_on_held_out_documents(spark):
     assert quality.score_quality(docs.limit(0), known).isEmpty()
 
 
+def test_every_letter_counts_as_a_letter():
+    for text in ("造", "ā", "А", "z"):
+        assert language.runs([text * 9])[2].tolist() == [9]
+
+
 def test_languages(spark):
     rng, words = random.Random(1), {"en": "the of and river stone where house".split(), "fr": "où le maison rivière être dans une".split()}
     rows = [(i, " ".join(rng.choice(words[lang]) for _ in range(8)), lang) for i in range(200) for lang in ["en" if i % 2 else "fr"]]
