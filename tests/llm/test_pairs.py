@@ -144,6 +144,26 @@ def test_misspelt_quotes_are_found():
     assert found <= {(i, i) for i in range(40)} and len(found) >= 38
 
 
+@pytest.mark.parametrize("clustered", [False, True])
+def test_quotes_are_found_at_the_target_rate(clustered):
+    # The edits are made up for this test.
+    rng = random.Random(8)
+    word = lambda: "".join(rng.choice("etaoinshr") for _ in range(rng.randint(2, 9)))
+    items, texts = [(i, [word() for _ in range(rng.randint(3, 50))]) for i in range(300)], []
+    for _, words in items:
+        letters = list(" ".join(words))
+        edits = len(letters) // 6
+        first = rng.randrange(len(letters) - edits)
+        for at in range(first, first + edits) if clustered else rng.sample(range(len(letters)), edits):
+            letters[at] = rng.choice(["", "x", letters[at] + "y"])
+        texts.append(f"{word()} {''.join(letters)} {word()}")
+    index = decontamination.ItemIndex(items, 0.8)
+    found = {(t, i) for t, i, *_ in index.leaks(texts)}
+    assert len(found & {(i, i) for i in range(300)}) >= 0.9 * 300
+    exact = {(t, i) for t, i, _, edits, _ in index.leaks([f"{word()} {' '.join(words)} {word()}" for _, words in items]) if edits == 0}
+    assert {(i, i) for i in range(300)} <= exact
+
+
 def test_nearest_vectors_match_brute_force(spark):
     rng = np.random.default_rng(3)
     points = rng.normal(size=(700, 6)).round(1)
