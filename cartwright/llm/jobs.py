@@ -57,9 +57,7 @@ def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The language of every document, learned from two of three folds; ``held_out`` marks the third."""
     docs = corpus_table(spark, tables_dir, "documents")
     learned = docs.where(fold(3) != 1)
-    models = language.train(learned)
-    limits = language.calibrate(learned, models)
-    found = language.identify(docs, models, limits)
+    found = language.identify(docs, language.train(learned), language.calibrate(learned))
     return found.select("doc_id", (fold(3) == 1).alias("held_out"), F.col("language").alias("lang_pred"), "score", "accepted")
 
 

@@ -14,9 +14,11 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cartwright.llm.slices import by_size
 from cartwright.sources.store import materialize
 
 ORDER = 5
@@ -155,8 +157,7 @@ class StoredModels:
 
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                for low in range(0, len(batch), 500):
-                    part = batch.slice(low, 500)
+                for part in by_size(batch):
                     owner, found, letters = runs(part["text"].to_pylist())
                     size = np.bincount(owner, minlength=len(part))
                     order = np.lexsort((found, owner))
@@ -198,17 +199,14 @@ def train(docs: DataFrame, most_in_memory: int = 1_000_000) -> LanguageModels |
                 yield pa.record_batch({"lang": pa.array([lang] * len(found), pa.string()), "run": pa.array(found), "n": pa.array(counts)})
 
         for batch in batches:
-            langs = np.array(batch["lang"].to_pylist(), dtype=object)
-            for lang in sorted(set(langs)):
-                rows = np.flatnonzero(langs == lang)
-                for low in range(0, len(rows), 500):
-                    _, found, _ = runs(batch["text"].take(pa.array(rows[low : low + 500])).to_pylist())
-                    part = np.unique(found, return_counts=True)
-                    waiting.setdefault(lang, []).append(part)
-                    size += len(part[0])
-            if size > 5_000_000:
-                yield from summed()
-                waiting, size = {}, 0
+            for lang in sorted(set(batch["lang"].to_pylist())):
+                for part in by_size(batch.filter(pc.equal(batch["lang"], lang))):
+                    counted = np.unique(runs(part["text"].to_pylist())[1], return_counts=True)
+                    waiting.setdefault(lang, []).append(counted)
+                    size += len(counted[0])
+                    if size > 5_000_000:
+                        yield from summed()
+                        waiting, size = {}, 0
         yield from summed()
 
     known = docs.select("lang", "text").where("lang is not null and text is not null")
@@ -240,8 +238,7 @@ def identify(docs: DataFrame, models: LanguageModels | StoredModels, limits: dic
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         names = np.array([*languages, "und"], dtype=object)
         for batch in batches:
-            for low in range(0, len(batch), 500):
-                part = batch.slice(low, 500)
+            for part in [batch] if stored else by_size(batch):
                 if stored:
                     entropy = part["entropy"].flatten().to_numpy().reshape(len(part), -1)
                     size, letters = part["size"].to_numpy(), part["letters"].to_numpy()
@@ -261,7 +258,13 @@ def identify(docs: DataFrame, models: LanguageModels | StoredModels, limits: dic
     return texts.mapInArrow(run, "doc_id long, language string, score double, cross_entropy double, accepted boolean")
 
 
-def calibrate(docs: DataFrame, models: LanguageModels | StoredModels, share: float = 0.995) -> dict[str, float]:
-    """For each language the cross-entropy that ``share`` of the given documents in it stay within."""
-    found = identify(docs, models).where("language <> 'und'").groupBy("language")
+def calibrate(docs: DataFrame, share: float = 0.995, most_in_memory: int = 1_000_000) -> dict[str, float]:
+    """For each language the cross-entropy that ``share`` of its documents stay within under models that never saw them.
+
+    Each half of the documents is judged by models of the other half; copies of a text are in the
+    same half. A language that only one half has gets no limit, so that texts in it are accepted.
+    """
+    half = F.pmod(F.xxhash64("text"), F.lit(2))
+    parts = [identify(docs.where(half == k), train(docs.where(half != k), most_in_memory)) for k in (0, 1)]
+    found = parts[0].unionByName(parts[1]).where("language <> 'und'").groupBy("language")
     return {r[0]: r[1] for r in found.agg(F.percentile_approx("cross_entropy", share, 1000)).collect()}  # a row per language

@@ -17,6 +17,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cartwright.llm.slices import by_size
+from cartwright.sources.store import materialize
+
 BUCKET_BITS = 20
 LEVELS = (1, 2, 4)
 FEATURES = len(LEVELS) << BUCKET_BITS
@@ -64,41 +67,24 @@ class NgramClassifier:
         return 1 / (1 + np.exp(-np.clip(total, -50, 50)))
 
 
-def fit(owner: np.ndarray, feature: np.ndarray, labels: np.ndarray, sizes: tuple[int, ...], most_features: int = 20_000, ridge: float = 1e-3, rounds: int = 300) -> NgramClassifier:
-    """Logistic regression over the most telling features, by accelerated gradient steps.
+def fit(row: np.ndarray, col: np.ndarray, labels: np.ndarray, ratio: np.ndarray, ridge: float = 1e-3, rounds: int = 300) -> tuple[np.ndarray, float]:
+    """Weights and intercept of a logistic regression by accelerated gradient steps.
 
-    ``owner`` and ``feature`` are those of ``features``. Without any text of one of the labels
-    the classifier answers label 1's smoothed share for every text.
+    Text ``row[k]`` has column ``col[k]``, whose value is its log-count ratio.
     """
-    positive = labels[owner] == 1
-    share = (labels.sum() + 1) / (len(labels) + 2)
-    weights = np.zeros(FEATURES, dtype=np.float32)
-    if labels.sum() in (0, len(labels)):
-        return NgramClassifier(weights, float(np.log(share / (1 - share))), sizes)
-    inside = np.bincount(feature[positive], minlength=FEATURES).astype(np.float32) + 1
-    outside = np.bincount(feature[~positive], minlength=FEATURES).astype(np.float32) + 1
-    ratio = np.log(inside / (labels.sum() + 2)) - np.log(outside / (len(labels) - labels.sum() + 2))
-    strength = np.abs(ratio) * np.sqrt(np.where(ratio > 0, inside, outside / 10))
-    telling = np.sort(np.argpartition(-strength, most_features)[:most_features])
-    del inside, outside, strength, positive
-    column = np.full(FEATURES, -1)
-    column[telling] = np.arange(len(telling))
-    used = column[feature] >= 0
-    row, col = owner[used], column[feature[used]]
-    value = ratio[telling][col]
-    w, previous, b, b_previous, turn = np.zeros(len(telling)), np.zeros(len(telling)), 0.0, 0.0, 1.0
+    value = ratio[col]
+    w, previous, b, b_previous, turn = np.zeros(len(ratio)), np.zeros(len(ratio)), 0.0, 0.0, 1.0
     ahead, b_ahead = w, b
     step = 4 / (np.sum(value**2) / len(labels) * 0.25 + ridge) / 4
     for _ in range(rounds):
         total = np.bincount(row, value * ahead[col], len(labels)) + b_ahead
         error = 1 / (1 + np.exp(-np.clip(total, -50, 50))) - labels
-        w = ahead - step * (np.bincount(col, value * error[row], len(telling)) / len(labels) + ridge * ahead)
+        w = ahead - step * (np.bincount(col, value * error[row], len(ratio)) / len(labels) + ridge * ahead)
         b = b_ahead - step * error.mean()
         following = (1 + np.sqrt(1 + 4 * turn * turn)) / 2
         ahead, b_ahead = w + (turn - 1) / following * (w - previous), b + (turn - 1) / following * (b - b_previous)
         previous, b_previous, turn = w, b, following
-    weights[telling] = w * ratio[telling]
-    return NgramClassifier(weights, float(b), sizes)
+    return w, float(b)
 
 
 def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, most_per_label: int) -> DataFrame:
@@ -108,25 +94,71 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, most_per_lab
     return docs.select("doc_id", "text").join(F.broadcast(picked[0].unionByName(picked[1])), "doc_id")  # at most twice most_per_label rows
 
 
-def train(docs: DataFrame, labels: DataFrame, label: str = "toxic", sizes: tuple[int, ...] = (4, 6), most_per_label: int = 1000) -> NgramClassifier:
-    """Fit the classifier to labelled documents; tasks extract the n-grams, the bounded rest is done here.
+def telling_features(sample: DataFrame, texts: tuple[int, int], sizes: tuple[int, ...], most_features: int) -> tuple[np.ndarray, np.ndarray]:
+    """The features that tell the labels apart best, in order, and their log-count ratios.
 
-    ``most_per_label`` bounds the documents used of each label. Rows without a label are
-    ignored, and a document that carries both labels counts once for each.
+    ``texts`` are the numbers of texts with label 0 and 1. Tasks add up their texts before they
+    are shuffled, and only ``most_features`` rows leave Spark.
     """
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros((2, FEATURES), dtype=np.int32)
         for batch in batches:
-            for text, y in zip(batch["text"], batch["label"].to_pylist(), strict=True):
-                _, found = features(*ngrams([text.as_py()], sizes))
-                yield pa.record_batch({"label": pa.array([y], pa.int32()), "features": pa.array([found.astype("<u4").tobytes()])})
+            for part in by_size(batch):
+                owner, found = features(*ngrams(part["text"].to_pylist(), sizes))
+                label = part["label"].to_numpy()[owner]
+                for x in (0, 1):
+                    counts[x] += np.bincount(found[label == x], minlength=FEATURES).astype(np.int32)
+        found = np.flatnonzero(counts.any(axis=0))
+        for low in range(0, len(found), 100_000):
+            part = found[low : low + 100_000]
+            yield pa.record_batch({"feature": pa.array(part.astype(np.int32)), "outside": pa.array(counts[0][part]), "inside": pa.array(counts[1][part])})
+
+    counts = sample.mapInArrow(count, "feature int, outside int, inside int").groupBy("feature")
+    counts = counts.agg((F.sum("outside") + 1).alias("outside"), (F.sum("inside") + 1).alias("inside"))
+    ratio = F.log(F.col("inside") / (texts[1] + 2)) - F.log(F.col("outside") / (texts[0] + 2))
+    strength = F.abs("ratio") * F.sqrt(F.when(F.col("ratio") > 0, F.col("inside")).otherwise(F.col("outside") / 10))
+    best = counts.withColumn("ratio", ratio).orderBy(strength.desc(), "feature").limit(most_features).select("feature", "ratio").toArrow()
+    best = best.sort_by("feature")
+    return best["feature"].to_numpy().astype(np.int64), best["ratio"].to_numpy()
+
+
+def train(docs: DataFrame, labels: DataFrame, label: str = "toxic", sizes: tuple[int, ...] = (4, 6), most_per_label: int = 1500, most_features: int = 20_000) -> NgramClassifier:
+    """Fit the classifier to labelled documents.
+
+    ``most_per_label`` bounds the documents used of each label. Spark counts their n-grams; the
+    regression then sees which of the ``most_features`` most telling ones each text has, so its
+    memory doesn't depend on the length of texts. Rows without a label are ignored, and a
+    document that carries both labels counts once for each. Without any text of one of the
+    labels the classifier answers label 1's smoothed share for every text.
+    """
+    sample = materialize(labelled_sample(docs, labels, label, most_per_label), docs.sparkSession, "labelled_texts")
+    texts = {r.label: r["count"] for r in sample.groupBy("label").count().collect()}
+    zeros, ones = texts.get(0, 0), texts.get(1, 0)
+    weights = np.zeros(FEATURES, dtype=np.float32)
+    if not zeros or not ones:
+        return NgramClassifier(weights, float(np.log((ones + 1) / (zeros + 1))), sizes)
+    telling, ratio = telling_features(sample, (zeros, ones), sizes, most_features)
 
-    rows = labelled_sample(docs, labels, label, most_per_label).mapInArrow(run, "label int, features binary").toArrow()
-    found = [(np.frombuffer(x.as_buffer(), dtype="<u4"), y) for x, y in zip(rows["features"], rows["label"].to_pylist(), strict=True)]
-    found.sort(key=lambda x: (len(x[0]), x[0][:64].tobytes()))  # the order of rows doesn't matter
-    owner = np.repeat(np.arange(len(found), dtype=np.int32), [len(x) for x, _ in found])
-    feature = np.concatenate([np.zeros(0, "<u4"), *[x for x, _ in found]])
-    return fit(owner, feature, np.array([y for _, y in found], dtype=np.int64), sizes)
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        column = np.full(FEATURES, -1, dtype=np.int32)
+        column[telling] = np.arange(len(telling))
+        for batch in batches:
+            for part in by_size(batch):
+                owner, found = features(*ngrams(part["text"].to_pylist(), sizes))
+                use = np.flatnonzero(column[found] >= 0)
+                use = use[np.lexsort((column[found[use]], owner[use]))]
+                ends = np.searchsorted(owner[use], np.arange(len(part)), side="right")
+                kept = np.split(column[found[use]].astype("<u4"), ends[:-1])
+                yield pa.record_batch({"label": part["label"], "columns": pa.array([x.tobytes() for x in kept], pa.binary())})
+
+    rows = sample.mapInArrow(keep, "label int, columns binary").toArrow()  # at most twice most_per_label rows
+    found = sorted(zip(rows["columns"].to_pylist(), rows["label"].to_pylist(), strict=True))  # the order of rows doesn't matter
+    row = np.repeat(np.arange(len(found)), [len(x) // 4 for x, _ in found])
+    col = np.frombuffer(b"".join(x for x, _ in found), dtype="<u4").astype(np.int64)
+    w, intercept = fit(row, col, np.array([y for _, y in found], dtype=np.int64), ratio)
+    weights[telling] = w * ratio
+    return NgramClassifier(weights, intercept, sizes)
 
 
 def scorer(docs: DataFrame, model: NgramClassifier) -> Callable[[Column], Column]:
@@ -135,8 +167,8 @@ def scorer(docs: DataFrame, model: NgramClassifier) -> Callable[[Column], Column
 
     @F.pandas_udf("double")
     def toxicity(texts: pd.Series) -> pd.Series:
-        values = texts.tolist()
-        parts = [shared.value.score(values[k : k + 500]) for k in range(0, len(values), 500)]
+        batch = pa.record_batch({"text": pa.array(texts, pa.string(), from_pandas=True)})
+        parts = [shared.value.score(part["text"].to_pylist()) for part in by_size(batch)]
         return pd.Series(np.concatenate([np.zeros(0), *parts]))
 
     return toxicity

@@ -9,11 +9,13 @@ import re
 from functools import cache
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from cartwright.llm import archives, jobs, language, packing, personal_data, quality, token_files, toxicity
+from cartwright.llm.slices import by_size
 from cartwright.llm.tokens import Encoder, default_tokenizer
 
 TEXTS = [None, "", "Hi.", "a\t\n  b ½²x 'tis it's <|endoftext|> 中文\x1c", "Word one. " * 900, "x" * 30_000, "Hi."]
@@ -174,6 +176,30 @@ def test_classifiers_on_held_out_documents(spark):
     assert quality.score_quality(docs.limit(0), known).isEmpty()
 
 
+def test_limits_hold_for_documents_that_no_model_saw(spark):
+    rng = random.Random(9)
+    words = ["".join(rng.choice("aeioulnrst") for _ in range(rng.randint(3, 8))) for _ in range(600)]
+    docs = spark.createDataFrame([(i, " ".join(rng.choice(words) for _ in range(30)), "en") for i in range(900)], "doc_id long, text string, lang string")
+    learned = docs.where("doc_id % 3 > 0")
+    found = language.identify(docs.where("doc_id % 3 = 0"), language.train(learned), language.calibrate(learned))
+    assert found.where("accepted").count() >= 0.97 * 300
+
+
+def test_toxicity_without_one_of_the_labels(spark):
+    docs = spark.createDataFrame([(i, "a text", None) for i in (1, 1, 2, 3)], "doc_id long, text string, toxic string")
+    for labels, expected in (([], 0.5), ([(1, 0), (2, 0)], 0.2)):  # a repeated row counts again
+        model = toxicity.train(docs, spark.createDataFrame(labels, "doc_id long, toxic int"))
+        assert np.allclose(model.score([None, "", "a text"]), expected)
+    assert docs.limit(0).select(toxicity.scorer(docs, model)("text")).isEmpty()
+
+
+def test_slices_hold_bounded_text():
+    texts = ["a" * 10, None, "é" * 5, "", "b" * 100, "c"]
+    parts = [p["text"].to_pylist() for p in by_size(pa.record_batch({"text": pa.array(texts)}), most_rows=3, most_bytes=20)]
+    assert parts == [texts[:3], texts[3:4], texts[4:5], texts[5:]]
+    assert list(by_size(pa.record_batch({"text": pa.array([], pa.string())}))) == []
+
+
 def test_every_letter_counts_as_a_letter():
     for text in ("造", "ā", "А", "z"):
         assert language.runs([text * 9])[2].tolist() == [9]
@@ -184,7 +210,7 @@ def test_languages(spark):
     rows = [(i, " ".join(rng.choice(words[lang]) for _ in range(8)), lang) for i in range(200) for lang in ["en" if i % 2 else "fr"]]
     docs = spark.createDataFrame([*rows, (900, None, "en"), (901, "12 !", None), (902, "", "fr")], "doc_id long, text string, lang string")
     models = language.train(docs.where("doc_id % 3 > 0"))
-    found = {r.doc_id: r for r in language.identify(docs, models, language.calibrate(docs, models)).collect()}
+    found = {r.doc_id: r for r in language.identify(docs, models, language.calibrate(docs)).collect()}
     assert all(found[i].language == lang for i, _, lang in rows if i % 3 == 0)
     assert {found[i].language for i in (900, 901, 902)} == {"und"}
     logs = models._logs(np.unique(models.tables[-1].runs), language.ORDER)
@@ -199,7 +225,7 @@ def test_languages_keep_every_run_beyond_memory(spark):
     small, large = language.train(docs), language.train(docs, 20)
     assert isinstance(large, language.StoredModels) and large.languages == small.languages == ["en", "fr"]
     order = lambda r: (r.doc_id is None, r.doc_id)
-    one, two = (sorted(language.identify(docs, m, language.calibrate(docs, m)).collect(), key=order) for m in (small, large))
+    one, two = (sorted(language.identify(docs, m, language.calibrate(docs, most_in_memory=most)).collect(), key=order) for m, most in ((small, 1000), (large, 20)))
     assert [(r.doc_id, r.language) for r in one] == [(r.doc_id, r.language) for r in two]
     assert np.allclose([(r.score, r.cross_entropy) for r in one], [(r.score, r.cross_entropy) for r in two], atol=1e-4)
     assert all(r.language == ("fr" if r.doc_id % 50 == 0 else "en") for r in two if r.doc_id is not None and r.doc_id < 300)
