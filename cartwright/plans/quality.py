@@ -6,11 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from cartwright.operators import quality, stock
+from cartwright.operators import drift, quality, stock
 from cartwright.plans import inputs
 from cartwright.session import run_dir
 from cartwright.sources.keyed_store import KeyedStore
-from cartwright.sources.store import write_table
+from cartwright.sources.store import materialize, write_table
 
 
 def conflicting_order_versions(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -98,3 +98,8 @@ def quarantine_invalid_orders(spark: SparkSession, tables_dir: str) -> DataFrame
     if counts != raw.agg(F.count(F.lit(1))).first()[0]:
         raise ValueError("accepted and quarantined rows do not add up to the input")
     return quarantined.select(*raw.columns, "reasons")
+
+
+def feed_drift_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per arrival month and text column: new value shapes and how far the mix moved from the month before."""
+    return drift.drift_by_month(materialize(drift.shape_counts(inputs.raw_sales(spark, tables_dir)), spark, "feed_shapes"))

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartwright.functions import ratio_half_up
-from cartwright.operators import history, revenue
+from cartwright.operators import history, revenue, seasons
+from cartwright.operators.catalogue import product_master
 from cartwright.operators.ranking import global_rank_and_running_sum
 from cartwright.plans import inputs
 from cartwright.sources.store import materialize
@@ -114,3 +115,9 @@ def order_version_history(spark: SparkSession, tables_dir: str) -> DataFrame:
 def sales_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows and value that each step between the raw feed and the category reports removes or adds."""
     return revenue.sales_reconciliation(inputs.raw_sales(spark, tables_dir), inputs.clean_sales(spark, tables_dir), inputs.raw_products(spark, tables_dir))
+
+
+def seasonally_adjusted_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly revenue per category, its trend, seasonal index and the revenue without the season."""
+    master = product_master(inputs.raw_products(spark, tables_dir))
+    return seasons.seasonally_adjusted(seasons.monthly_category_revenue(inputs.valid_sales(spark, tables_dir), master))
