@@ -240,7 +240,10 @@ class ItemIndex:
             checked = t, i, begin
             low, high = int(ends[t - 1]) if t else 0, int(ends[t]) - 1
             a, b = max(low, begin - allowed), min(high, begin + n + 2 * allowed)
-            edits, end = edit_search(items[i].tolist(), symbols[a:b].tolist())
+            wanted, window = items[i].tolist(), symbols[a:b].tolist()
+            if sum(map(set(wanted).__contains__, window)) < n - allowed:
+                continue  # too few symbols of the item for any quote
+            edits, end = edit_search(wanted, window)
             if edits <= allowed and edits < best.get((t, i), (n + 1, 0))[0]:
                 best[t, i] = edits, a + end
         return best
