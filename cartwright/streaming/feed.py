@@ -1,12 +1,8 @@
 """Reading the order feed as a stream and keeping the first arrival of every order.
 
-The first arrival per order_id is kept by a streaming aggregation: the state
-store holds, per id, the minimum of a struct led by ``ingested_at`` (ties broken
-by the other columns in table order, NULLs last), and Spark combines rows
-partially before the shuffle of each micro-batch. Every emitted row also
-carries the first and the latest micro-batch time at which its id was seen, so
-a sink recognises ids seen for the first time (both times equal) without
-looking anything up.
+A micro-batch keeps the first-arriving row of every order_id that no earlier batch
+held. The order ids of earlier batches are read from what those batches stored, so
+nothing but files grows with the number of orders, and no executor has to hold them.
 
 Sinks write each micro-batch into its own ``batch_id=<n>`` folder with
 overwrite, so a batch replayed after a stop replaces its own output and never
@@ -17,16 +13,16 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from cartwright.operators.latest import RAW_COLUMNS
+from cartwright.operators.dedup import first_per_key, table_order
 from cartwright.schemas import SALES_ORDERS
 from cartwright.sources.store import path_exists
 from cartwright.sources.tables import table_path
 
-ORDER_DETAILS = [c for c in RAW_COLUMNS if c not in ("order_id", "ingested_at")]
+ORDER_IDS = T.StructType([SALES_ORDERS["order_id"]])
 
 
 def table_feed(spark: SparkSession, tables_dir: str, name: str = "sales_orders") -> DataFrame:
@@ -51,37 +47,25 @@ def read_feed(
     return reader.parquet(source_dir)
 
 
-def _arrival_order() -> list[Column]:
-    fields = [F.unix_micros("ingested_at").alias("t")]
-    for i, c in enumerate(ORDER_DETAILS):
-        fields += [F.col(c).isNull().alias(f"n{i}"), F.col(c).alias(f"v{i}")]
-    return fields
-
-
-def first_arrivals(feed: DataFrame) -> DataFrame:
-    """Streaming aggregation per order_id: the first-arriving row, the row count so far,
-    the first and last ingested_at, and the first and latest batch times of the id."""
-    first = F.min(F.struct(*_arrival_order()))
-    # In a streaming query the current timestamp is the micro-batch time, fixed in
-    # the offset log, so a replayed batch sees the same value.
-    feed = feed.withColumn("_batch_time", F.current_timestamp())
-    now = F.col("_batch_time")
-    return feed.groupBy("order_id").agg(
-        first.alias("_first"),
-        F.count(F.lit(1)).alias("n"),
-        F.min("ingested_at").alias("first_ingested_at"),
-        F.max("ingested_at").alias("last_ingested_at"),
-        F.min(now).alias("_seen_first"),
-        F.max(now).alias("_seen_last"),
-    )
-
+def first_arrivals(batch: DataFrame, stored: str, batch_id: int) -> DataFrame:
+    """The first-arriving row of each order id in ``batch`` that no earlier batch wrote to ``stored``.
 
-def new_first_rows(updates: DataFrame) -> DataFrame:
-    """From a micro-batch of :func:`first_arrivals` updates, the raw rows of ids new in this batch."""
-    fresh = updates.where(F.col("_seen_first") == F.col("_seen_last"))
-    columns = {c: F.col(f"_first.v{i}") for i, c in enumerate(ORDER_DETAILS)}
-    columns |= {"order_id": F.col("order_id"), "ingested_at": F.timestamp_micros("_first.t")}
-    return fresh.select(*[columns[c].alias(c) for c in RAW_COLUMNS])
+    Rows that arrived together are ordered by their other columns in table order, NULLs last.
+    """
+    arrival = [F.col("ingested_at").asc_nulls_first(), *table_order(batch, ["order_id", "ingested_at"])]
+    first = first_per_key(batch, ["order_id"], arrival)
+    if batch_id == 0:
+        return first
+    earlier = read_batches(batch.sparkSession, stored, ORDER_IDS).where(F.col("batch_id") < batch_id)
+    seen = earlier.select(F.col("order_id").alias("_seen"))
+    return first.join(seen, F.col("order_id").eqNullSafe(F.col("_seen")), "left_anti")
+
+
+def store_first_arrivals(batch: DataFrame, stored: str, batch_id: int, columns: list[str]) -> DataFrame:
+    """Write ``columns`` of the batch's :func:`first_arrivals` to ``stored`` and return them read back."""
+    rows = first_arrivals(batch, stored, batch_id).select("order_id", *columns)
+    write_batch(rows, stored, batch_id)
+    return batch.sparkSession.read.schema(rows.schema).parquet(f"{stored}/batch_id={batch_id}")
 
 
 def write_batch(df: DataFrame, sink: str, batch_id: int) -> None:

@@ -13,10 +13,10 @@ from cartwright.schemas import CLEAN_SALES_ORDERS
 from cartwright.session import run_dir
 from cartwright.streaming.feed import (
     first_arrivals,
-    new_first_rows,
     read_batches,
-    table_feed,
     run_until_caught_up,
+    store_first_arrivals,
+    table_feed,
     write_batch,
 )
 
@@ -37,10 +37,10 @@ def _latest_snapshot(spark: SparkSession, sink: str, schema: T.StructType, befor
 def clean_first_arrivals(feed: DataFrame, sink: str, checkpoint: str) -> None:
     """Append each order's first-arriving row, standardized, to ``sink``; later versions are ignored."""
 
-    def handle(updates: DataFrame, batch_id: int) -> None:
-        write_batch(standardize_sales(new_first_rows(updates)), sink, batch_id)
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        write_batch(standardize_sales(first_arrivals(batch, sink, batch_id)), sink, batch_id)
 
-    run_until_caught_up(first_arrivals(feed), handle, checkpoint)
+    run_until_caught_up(feed, handle, checkpoint)
 
 
 def stream_clean_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -67,12 +67,14 @@ def revenue_by_day_stream(feed: DataFrame, sink: str, checkpoint: str) -> None:
 
     Each micro-batch adds its new orders to the previous table and writes the
     new table as its own version, so late rows update old days; the table has
-    one row per calendar day, however large the feed grows.
+    one row per calendar day, however large the feed grows. The orders counted so
+    far are kept beside the checkpoint's own files.
     """
     spark = feed.sparkSession
 
-    def handle(updates: DataFrame, batch_id: int) -> None:
-        rows = new_first_rows(updates).withColumn("order_dt", parse_date("order_date"))
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        new = store_first_arrivals(batch, f"{checkpoint}/orders", batch_id, ["order_date", "quantity", "unit_price"])
+        rows = new.withColumn("order_dt", parse_date("order_date"))
         kept = rows.where(is_valid_sale() & F.col("order_dt").isNotNull())
         delta = kept.groupBy("order_dt").agg(
             F.count(F.lit(1)).alias("orders"), F.sum(line_revenue()).cast(MONEY).alias("revenue")
@@ -83,7 +85,7 @@ def revenue_by_day_stream(feed: DataFrame, sink: str, checkpoint: str) -> None:
         )
         write_batch(totals.coalesce(1), sink, batch_id)
 
-    run_until_caught_up(first_arrivals(feed), handle, checkpoint)
+    run_until_caught_up(feed, handle, checkpoint)
 
 
 def stream_revenue_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -112,14 +114,15 @@ def weekly_on_time_stream(feed: DataFrame, sink: str, checkpoint: str, on_time_d
     A week (Monday to Sunday) is closed once the feed has reached a UTC day more
     than ``on_time_days`` after its Sunday: no on-time record for it can arrive
     any more, so its orders and revenue are final. Late records still count in
-    ``late_rows`` after that.
+    ``late_rows`` after that. The orders counted so far are kept beside the
+    checkpoint's own files.
     """
     spark = feed.sparkSession
 
-    def handle(updates: DataFrame, batch_id: int) -> None:
-        rows = new_first_rows(updates).withColumns(
-            {"order_dt": parse_date("order_date"), "arrived": utc_date("ingested_at")}
-        )
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        columns = ["order_date", "quantity", "unit_price", "ingested_at"]
+        new = store_first_arrivals(batch, f"{checkpoint}/orders", batch_id, columns)
+        rows = new.withColumns({"order_dt": parse_date("order_date"), "arrived": utc_date("ingested_at")})
         kept = rows.where(is_valid_sale() & F.col("order_dt").isNotNull())
         on_time = F.col("arrived") <= F.date_add("order_dt", on_time_days)
         delta = kept.groupBy(week_start("order_dt").alias("week_start")).agg(
@@ -127,7 +130,7 @@ def weekly_on_time_stream(feed: DataFrame, sink: str, checkpoint: str, on_time_d
             F.sum(F.when(on_time, line_revenue())).cast(MONEY).alias("revenue"),
             F.count_if(~on_time).alias("late_rows"),
         )
-        reached = updates.agg(F.max(utc_date("last_ingested_at"))).first()[0]
+        reached = batch.agg(F.max(utc_date("ingested_at"))).first()[0]
         previous = _latest_snapshot(spark, sink, WEEKLY, batch_id)
         totals = previous.drop("closed").unionByName(delta).groupBy("week_start").agg(
             F.sum("orders").cast("bigint").alias("orders"),
@@ -141,7 +144,7 @@ def weekly_on_time_stream(feed: DataFrame, sink: str, checkpoint: str, on_time_d
         )
         write_batch(out.drop("_was").coalesce(1), sink, batch_id)
 
-    run_until_caught_up(first_arrivals(feed), handle, checkpoint)
+    run_until_caught_up(feed, handle, checkpoint)
 
 
 def stream_weekly_revenue_on_time(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -1,14 +1,16 @@
 """Streaming jobs give the whole-table answer when the feed arrives in pieces and the job stops midway."""
 
+import datetime as dt
 import os
 import time
+from decimal import Decimal
 
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
 
 from cartwright.plans.reference_sql import reference_sql
-from cartwright.schemas import CLEAN_SALES_ORDERS
+from cartwright.schemas import CLEAN_SALES_ORDERS, SALES_ORDERS
 from cartwright.streaming import jobs
 from cartwright.streaming.feed import read_batches, read_feed
 from tests.compare import assert_same
@@ -127,3 +129,26 @@ def test_restart_with_state_on_disk(spark, tmp_path):
     finally:
         for name in settings:
             spark.conf.unset(name)
+
+
+def _stream_two_deliveries(spark, tmp_path, run):
+    """Stream orders made up for the test: two deliveries, each with order 1 and an order without an id."""
+
+    def order(order_id, quantity, day):
+        arrived = dt.datetime(2024, 3, day, 12, tzinfo=dt.timezone.utc)
+        return (order_id, "2024-03-04", 7, "de", "done", quantity, Decimal("2.00"), "5", arrived)
+
+    deliveries = [[order(1, 3, 6), order(1, 2, 5), order(None, 1, 5)], [order(1, 9, 7), order(None, 9, 7), order(2, 4, 7)]]
+    feed_dir, sink, ckpt = (str(tmp_path / name) for name in ("feed", "sink", "ckpt"))
+    for rows in deliveries:
+        spark.createDataFrame(rows, SALES_ORDERS).coalesce(1).write.mode("append").parquet(feed_dir)
+        run(read_feed(spark, feed_dir), sink, ckpt)
+    # Orders seen so far are kept in files, so executors need no memory for them.
+    assert not os.path.exists(f"{ckpt}/state")
+    return sink
+
+
+def test_daily_revenue_counts_an_order_once_without_state_in_memory(spark, tmp_path):
+    sink = _stream_two_deliveries(spark, tmp_path, jobs.revenue_by_day_stream)
+    days = jobs._latest_snapshot(spark, sink, jobs.DAILY, 1 << 62).collect()
+    assert [tuple(r) for r in days] == [(dt.date(2024, 3, 4), 3, Decimal("14.00"))]
