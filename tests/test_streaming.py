@@ -152,3 +152,9 @@ def test_daily_revenue_counts_an_order_once_without_state_in_memory(spark, tmp_p
     sink = _stream_two_deliveries(spark, tmp_path, jobs.revenue_by_day_stream)
     days = jobs._latest_snapshot(spark, sink, jobs.DAILY, 1 << 62).collect()
     assert [tuple(r) for r in days] == [(dt.date(2024, 3, 4), 3, Decimal("14.00"))]
+
+
+def test_weekly_revenue_counts_an_order_once_without_state_in_memory(spark, tmp_path):
+    sink = _stream_two_deliveries(spark, tmp_path, jobs.weekly_on_time_stream)
+    weeks = jobs._latest_snapshot(spark, sink, jobs.WEEKLY, 1 << 62).collect()
+    assert [tuple(r) for r in weeks] == [(dt.date(2024, 3, 4), 3, Decimal("14.00"), 0, False)]
