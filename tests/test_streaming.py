@@ -158,3 +158,9 @@ def test_weekly_revenue_counts_an_order_once_without_state_in_memory(spark, tmp_
     sink = _stream_two_deliveries(spark, tmp_path, jobs.weekly_on_time_stream)
     weeks = jobs._latest_snapshot(spark, sink, jobs.WEEKLY, 1 << 62).collect()
     assert [tuple(r) for r in weeks] == [(dt.date(2024, 3, 4), 3, Decimal("14.00"), 0, False)]
+
+
+def test_clean_orders_keep_the_first_arrival_without_state_in_memory(spark, tmp_path):
+    sink = _stream_two_deliveries(spark, tmp_path, jobs.clean_first_arrivals)
+    kept = read_batches(spark, sink, CLEAN_SALES_ORDERS).select("order_id", "quantity").collect()
+    assert {tuple(r) for r in kept} == {(1, 2), (None, 1), (2, 4)} and len(kept) == 3
