@@ -8,6 +8,7 @@ from cartwright.operators import models
 from cartwright.operators.cleaning import sales_with_products
 from cartwright.operators.quality import unmapped_country_spellings
 from cartwright.plans import inputs
+from cartwright.sources.store import materialize
 
 
 def product_price_volume_segments(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -28,7 +29,9 @@ def quantity_anomaly_detector(spark: SparkSession, tables_dir: str) -> DataFrame
 
 def country_spelling_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Unmapped country spellings with order counts and the country a classifier trained on mapped spellings suggests."""
-    clean = inputs.clean_sales(spark, tables_dir)
+    # Training and prediction read the spellings many times, so orders are deduplicated once and only these columns stored.
+    spellings = inputs.clean_sales(spark, tables_dir).select("country", "country_clean")
+    clean = materialize(spellings, spark, "country_spellings")
     model, labels = models.train_spelling_classifier(clean)
     training = models.spelling_training_rows(clean)
     return models.classify_spellings(model, labels, unmapped_country_spellings(clean), training)

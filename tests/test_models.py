@@ -103,3 +103,11 @@ def test_wild_price_is_flagged_however_few_orders_a_product_has(spark, orders):
     sales = spark.createDataFrame(rows, "order_id long, product_id long, quantity int, unit_price double")
     flagged = models.flag_order_anomalies(sales).where("reason = 'price_outlier'").collect()
     assert [r.order_id for r in flagged] == [0]
+
+
+def test_spelling_classifier_reads_orders_deduplicated_once(spark, monkeypatch):
+    read = []
+    train = models.train_spelling_classifier
+    monkeypatch.setattr(models, "train_spelling_classifier", lambda orders: read.append(orders) or train(orders))
+    model_jobs.country_spelling_classifier(spark, data_dir("sf0.001"))
+    assert "Window" not in read[0]._jdf.queryExecution().toString()
