@@ -113,9 +113,12 @@ def quarantine_reasons(
 
     Codes: missing_date, bad_date, bad_quantity, bad_price, bad_discount,
     unknown_country, unknown_product. Rows that pass everything get an empty array.
+
+    The distinct product ids are the hashed side of the join, so that order rows
+    stream past them and no task has to sort the orders of a popular product.
     """
     known = products.select("product_id").distinct().withColumn("_known", F.lit(True))
-    tagged = raw.join(known, "product_id", "left").select(*raw.columns, "_known")
+    tagged = raw.join(known.hint("shuffle_hash"), "product_id", "left").select(*raw.columns, "_known")
     d, q, p, t = F.col("order_date"), F.col("quantity"), F.col("unit_price"), F.col("discount_pct")
     missing_date = d.isNull() | (d == "")
     checks = [

@@ -78,10 +78,17 @@ def split_quarantine(tagged: DataFrame, path: str) -> tuple[DataFrame, DataFrame
     """Write tagged order rows once, partitioned into accepted and quarantined rows.
 
     Returns (accepted, quarantined) read back from ``path``; together they hold
-    exactly the input rows. Accepted rows drop the empty reasons.
+    exactly the input rows. Accepted rows drop the empty reasons. Each task keeps a
+    file of both parts open; otherwise Spark would sort its rows by part in memory.
     """
     out = tagged.withColumn("split", F.when(F.size("reasons") > 0, "quarantined").otherwise("accepted"))
-    write_table(out, path, partition_by=["split"])
+    conf, open_files = tagged.sparkSession.conf, "spark.sql.maxConcurrentOutputFileWriters"
+    before = conf.get(open_files)
+    conf.set(open_files, "2")
+    try:
+        write_table(out, path, partition_by=["split"])
+    finally:
+        conf.set(open_files, before)
     schema = out.schema
     stored = tagged.sparkSession.read.schema(schema).parquet(path)
     accepted = stored.where(F.col("split") == "accepted").drop("split", "reasons")
