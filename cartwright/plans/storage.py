@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -48,9 +47,4 @@ def partitioned_valid_sales_store(spark: SparkSession, tables_dir: str) -> DataF
 
 def export_clean_sales_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Export the standardized orders to a CSV folder, read it back and check it is unchanged."""
-    clean = inputs.clean_sales(spark, tables_dir).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        copy = export_and_verify(clean, f"{run_dir(spark, 'clean_sales_csv')}/clean_sales_orders")
-    finally:
-        clean.unpersist()
-    return copy
+    return export_and_verify(inputs.clean_sales(spark, tables_dir), f"{run_dir(spark, 'clean_sales_csv')}/clean_sales_orders")

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -24,7 +24,12 @@ READ_OPTIONS = {**CSV_OPTIONS, "emptyValue": "", "multiLine": "true", "mode": "F
 
 
 def _texts(df: DataFrame, pattern: str, by: str) -> DataFrame:
-    return df.withColumns({f.name: F.regexp_replace(f.name, pattern, by) for f in df.schema if isinstance(f.dataType, T.StringType)})
+    """Replace ``pattern`` in text that starts with a backslash; all other text skips the costly match."""
+
+    def replaced(c: str) -> Column:
+        return F.when(F.startswith(F.col(c), F.lit("\\")), F.regexp_replace(c, pattern, by)).otherwise(F.col(c))
+
+    return df.withColumns({f.name: replaced(f.name) for f in df.schema if isinstance(f.dataType, T.StringType)})
 
 
 def export_csv(df: DataFrame, path: str) -> None:
@@ -40,6 +45,14 @@ def read_csv_export(spark: SparkSession, path: str, schema: T.StructType) -> Dat
     return _texts(spark.read.options(**READ_OPTIONS).schema(schema).csv(path), r"^\\(\\+N)\z", "$1")
 
 
+def _fingerprint_parts(df: DataFrame) -> list[Column]:
+    cols = [x for c in df.columns for x in (F.col(c).isNull(), F.col(c))]
+    first = F.xxhash64(*cols).cast("decimal(38,0)")
+    second = F.xxhash64(F.lit("second"), *cols).cast("decimal(38,0)")
+    sums = [F.coalesce(F.sum(h), F.lit(0)) for h in (first, second)]
+    return [part.alias(name) for part, name in zip([F.count(F.lit(1)), *sums], ("rows", "first", "second"), strict=True)]
+
+
 def fingerprint(df: DataFrame) -> tuple:
     """Order-free summary of a DataFrame's multiset of rows, computed in one pass.
 
@@ -48,11 +61,7 @@ def fingerprint(df: DataFrame) -> tuple:
     otherwise let a value move between neighbouring columns unnoticed. The global
     aggregation combines partial sums per task, so no rows are shuffled.
     """
-    cols = [x for c in df.columns for x in (F.col(c).isNull(), F.col(c))]
-    first = F.xxhash64(*cols).cast("decimal(38,0)")
-    second = F.xxhash64(F.lit("second"), *cols).cast("decimal(38,0)")
-    row = df.agg(F.count(F.lit(1)), F.coalesce(F.sum(first), F.lit(0)), F.coalesce(F.sum(second), F.lit(0))).first()
-    return tuple(row)
+    return tuple(df.agg(*_fingerprint_parts(df)).first())
 
 
 def verify_same(source: DataFrame, copy: DataFrame) -> None:
@@ -62,8 +71,14 @@ def verify_same(source: DataFrame, copy: DataFrame) -> None:
 
 
 def export_and_verify(df: DataFrame, path: str) -> DataFrame:
-    """Export ``df`` to CSV at ``path``, read it back, check it equals the source and return the copy."""
-    export_csv(df, path)
+    """Export ``df`` to CSV at ``path``, read it back, check it equals the source and return the copy.
+
+    The source is fingerprinted while it is written, so it is computed only once.
+    """
+    written = Observation()
+    export_csv(df.observe(written, *_fingerprint_parts(df)), path)
     copy = read_csv_export(df.sparkSession, path, df.schema)
-    verify_same(df, copy)
+    source = written.get
+    if (source["rows"], source["first"], source["second"]) != fingerprint(copy):
+        raise ValueError("the CSV round trip changed the data")
     return copy

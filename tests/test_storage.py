@@ -124,3 +124,15 @@ def test_csv_keeps_text_that_looks_like_the_null_mark(spark, tmp_path):
     df = spark.createDataFrame(rows, "id long, label string")
     copy = export_and_verify(df, str(tmp_path / "csv"))
     assert sorted(map(tuple, copy.collect())) == rows
+
+
+def test_export_computes_its_source_once(spark, tmp_path):
+    computed = spark.sparkContext.accumulator(0)
+
+    def counted(row):
+        computed.add(1)
+        return row
+
+    rows = spark.sparkContext.parallelize([(1, "a"), (2, None), (3, "")], 2).map(counted)
+    copy = export_and_verify(spark.createDataFrame(rows, "id long, label string"), str(tmp_path / "csv"))
+    assert computed.value == 3 and copy.count() == 3
