@@ -16,6 +16,7 @@ from cartwright.session import run_dir
 from cartwright.sources.keyed_store import KeyedStore
 
 LATEST_ORDERS = T.StructType(CLEAN_SALES_ORDERS.fields + [T.StructField("record_count", T.LongType())])
+ROWS_PER_BUCKET = 1_000_000
 
 
 def _increment(store: KeyedStore, raw: DataFrame, upto) -> DataFrame:
@@ -83,10 +84,15 @@ def yearly_marks(raw: DataFrame) -> list[_dt.datetime]:
     return [m for m in marks if m <= row["hi"]] + [row["hi"]]
 
 
+def _buckets_for(raw: DataFrame) -> int:
+    """Enough buckets that a task can sort its orders in memory."""
+    return max(16, -(-raw.count() // ROWS_PER_BUCKET))
+
+
 def incremental_clean_sales_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Replay the feed as yearly runs into a fresh store and return the resulting table."""
     raw = inputs.raw_sales(spark, tables_dir)
-    store = clean_sales_store(spark, f"{run_dir(spark, 'incremental_clean_sales')}/store", buckets=16)
+    store = clean_sales_store(spark, f"{run_dir(spark, 'incremental_clean_sales')}/store", buckets=_buckets_for(raw))
     for mark in yearly_marks(raw):
         load_clean_sales_increment(store, raw, mark)
     return store.read()
@@ -95,7 +101,7 @@ def incremental_clean_sales_load(spark: SparkSession, tables_dir: str) -> DataFr
 def upsert_latest_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Merge the feed batch by batch (by arrival year) and return the latest version per order."""
     raw = inputs.raw_sales(spark, tables_dir)
-    store = latest_orders_store(spark, f"{run_dir(spark, 'upsert_latest_orders')}/store", buckets=16)
+    store = latest_orders_store(spark, f"{run_dir(spark, 'upsert_latest_orders')}/store", buckets=_buckets_for(raw))
     for mark in yearly_marks(raw):
         upsert_latest_increment(store, raw, mark)
     return store.read()

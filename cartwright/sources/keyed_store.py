@@ -2,9 +2,9 @@
 
 Layout under ``root``:
 
-* ``data/run=<r>/bucket=<b>/`` -- Parquet rows of hash bucket ``b`` as rewritten
-  by run ``r``. A run rewrites only the buckets its new rows fall into and never
-  touches files of earlier runs.
+* ``data/run=<r>/`` -- Parquet rows as rewritten by run ``r``, in Spark's own hash
+  buckets, so merging does not shuffle stored rows again. A run rewrites only the
+  buckets its new rows fall into and never touches files of earlier runs.
 * ``commits/run=<r>/`` -- one row per committed run: the mark (the latest
   ``ingested_at`` it loaded) and the buckets it rewrote.
 
@@ -17,7 +17,10 @@ doubles nothing.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -45,7 +48,8 @@ class KeyedStore:
         self.buckets = buckets
 
     def bucket_of(self) -> F.Column:
-        return F.pmod(F.xxhash64(*[F.col(k) for k in self.keys]), F.lit(self.buckets)).cast("int")
+        """The bucket that Spark writes a row to."""
+        return F.pmod(F.hash(*self.keys), F.lit(self.buckets))
 
     def commits(self) -> DataFrame:
         if not path_exists(self.spark, f"{self.root}/commits"):
@@ -58,7 +62,7 @@ class KeyedStore:
         return (None, None) if row is None else (row["run"], row["mark"])
 
     def _current_runs(self) -> DataFrame:
-        # One row per bucket: bounded by the bucket count, so it is broadcast.
+        # One row per bucket: bounded by the bucket count.
         return (
             self.commits()
             .select("run", F.explode("buckets").alias("bucket"))
@@ -66,43 +70,53 @@ class KeyedStore:
             .agg(F.max("run").alias("run"))
         )
 
+    @contextmanager
+    def _table(self, run: int) -> Iterator[str]:
+        """A catalog name for the rows of ``run`` while the block lasts; only the catalog can tell Spark of buckets."""
+        name = f"keyed_store_{uuid.uuid4().hex}"
+        columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in self.schema)
+        keys = ", ".join(f"`{k}`" for k in self.keys)
+        path = f"{self.root}/data/run={run}".replace("\\", "\\\\").replace("'", "\\'")
+        self.spark.sql(
+            f"CREATE TABLE {name} ({columns}) USING parquet OPTIONS (compression 'zstd', recursiveFileLookup 'true') "
+            f"CLUSTERED BY ({keys}) INTO {self.buckets} BUCKETS LOCATION '{path}'"
+        )
+        try:
+            yield name
+        finally:
+            self.spark.sql(f"DROP TABLE {name}")  # the files stay, as the table only points to them
+
     def read(self, buckets: list[int] | None = None) -> DataFrame:
         """Current rows (optionally only of some buckets)."""
-        stored_schema = T.StructType(
-            self.schema.fields + [T.StructField("run", T.IntegerType()), T.StructField("bucket", T.IntegerType())]
-        )
-        if not path_exists(self.spark, f"{self.root}/data"):
-            return self.spark.createDataFrame([], self.schema)
-        data = self.spark.read.schema(stored_schema).parquet(f"{self.root}/data")
-        current = self._current_runs()
-        if buckets is not None:
-            current = current.where(F.col("bucket").isin(buckets))
-            data = data.where(F.col("bucket").isin(buckets))
-        joined = data.join(F.broadcast(current), ["run", "bucket"], "inner")
-        return joined.select(*self.schema.fieldNames())
+        current: dict[int, list[int]] = {}
+        for row in self._current_runs().collect():
+            if buckets is None or row["bucket"] in buckets:
+                current.setdefault(row["run"], []).append(row["bucket"])
+        parts = []
+        for run, kept in sorted(current.items()):
+            with self._table(run) as name:
+                rows = self.spark.table(name)
+            parts.append(rows if len(kept) == self.buckets else rows.where(self.bucket_of().isin(kept)))
+        return reduce(DataFrame.unionByName, parts) if parts else self.spark.createDataFrame([], self.schema)
 
     def merge(self, new_rows: DataFrame, combine: Callable[[DataFrame], DataFrame], mark) -> int | None:
         """Merge ``new_rows`` into the table and commit ``mark``; returns the committed run.
 
         ``combine`` receives the current rows of the touched buckets stacked on the
-        new rows (same schema) and returns one row per key. Nothing is written when
-        there are no new rows.
+        new rows (same schema) and returns one row per key. Only new rows are
+        shuffled: they go to the buckets where the current rows already are. Nothing
+        is written when there are no new rows.
         """
         last, _ = self.last_run()
         run = 0 if last is None else last + 1
-        tagged = new_rows.withColumn("bucket", self.bucket_of())
-        touched = [r["bucket"] for r in tagged.select("bucket").distinct().collect()]
+        touched = [r["bucket"] for r in new_rows.select(self.bucket_of().alias("bucket")).distinct().collect()]
         if not touched:
             return None
-        old = self.read(touched).withColumn("bucket", self.bucket_of())
-        merged = combine(old.unionByName(tagged).drop("bucket")).withColumn("bucket", self.bucket_of())
-        (
-            merged.select(*self.schema.fieldNames(), "bucket")
-            .repartition(len(touched), "bucket")
-            .write.mode("overwrite")
-            .partitionBy("bucket")
-            .parquet(f"{self.root}/data/run={run}")
-        )
+        rows = new_rows.select(*self.schema.fieldNames()).repartition(self.buckets, *self.keys)
+        if last is not None:
+            rows = self.read(touched).unionByName(rows)
+        with self._table(run) as name:
+            combine(rows).select(*self.schema.fieldNames()).write.insertInto(name, overwrite=True)
         commit = self.spark.createDataFrame([(run, mark, sorted(touched))], COMMIT_SCHEMA).drop("run")
         commit.coalesce(1).write.mode("overwrite").parquet(f"{self.root}/commits/run={run}")
         return run

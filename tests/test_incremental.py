@@ -3,11 +3,14 @@
 import datetime as dt
 
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from cartwright.operators.cleaning import clean_sales
+from cartwright.operators.dedup import first_per_key
 from cartwright.operators.latest import RAW_COLUMNS
 from cartwright.plans import incremental
 from cartwright.plans.inputs import raw_sales
+from cartwright.sources.keyed_store import KeyedStore
 from tests.compare import normalized, spark_rows
 from tests.conftest import data_dir
 
@@ -99,3 +102,23 @@ def test_stock_snapshot_merges_in_batches(spark, tmp_path):
     cols = ["product_id", "country_clean", "stock_quantity", "last_stock_dt", "source_rows"]
     once = latest_stock_snapshot(inv).select(*cols)
     _same(store.read().select(*cols), once)
+
+
+def test_merging_shuffles_only_new_rows(spark, tmp_path):
+    store = KeyedStore(spark, str(tmp_path / "it's"), "id", T._parse_datatype_string("id bigint, v int"), buckets=4)
+    plans = []
+
+    def combine(df):
+        merged = first_per_key(df, ["id"])
+        plans.append(merged._jdf.queryExecution().executedPlan().toString())
+        return merged
+
+    # Made-up rows; the second and third batch reach only some of the buckets.
+    for run, rows in enumerate([[(i, 5) for i in range(40)] + [(None, 5)], [(1, 3), (None, 4)], [(1, 2), (2, 9), (90, 1)]]):
+        assert store.merge(spark.createDataFrame(rows, store.schema), combine, dt.datetime(2024, 1, 1 + run)) == run
+    expected = {i: 5 for i in range(40)} | {None: 4, 1: 2, 90: 1}
+    found = KeyedStore(spark, store.root, "id", store.schema, buckets=4).read().collect()
+    assert {r.id: r.v for r in found} == expected and len(found) == len(expected)
+    # New rows are dealt out below the union with the stored ones, and nothing is above it.
+    assert all(0 < plan.index("Union") < plan.index("Exchange") for plan in plans[1:])
+    assert not [t for t in spark.catalog.listTables() if t.name.startswith("keyed_store_")]
