@@ -122,3 +122,10 @@ def test_merging_shuffles_only_new_rows(spark, tmp_path):
     # New rows are dealt out below the union with the stored ones, and nothing is above it.
     assert all(0 < plan.index("Union") < plan.index("Exchange") for plan in plans[1:])
     assert not [t for t in spark.catalog.listTables() if t.name.startswith("keyed_store_")]
+
+
+def test_larger_feeds_get_more_buckets(spark, monkeypatch):
+    monkeypatch.setattr(incremental, "ROWS_PER_BUCKET", 200)
+    table = incremental.incremental_clean_sales_load(spark, data_dir("sf0.001"))
+    assert len(table.inputFiles()) > 16
+    _same(table, clean_sales(raw_sales(spark, data_dir("sf0.001"))))
