@@ -13,7 +13,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -61,7 +61,7 @@ def first_arrivals(batch: DataFrame, stored: str, batch_id: int) -> DataFrame:
     return first.join(seen, F.col("order_id").eqNullSafe(F.col("_seen")), "left_anti")
 
 
-def store_first_arrivals(batch: DataFrame, stored: str, batch_id: int, columns: list[str]) -> DataFrame:
+def store_first_arrivals(batch: DataFrame, stored: str, batch_id: int, columns: list[Column | str]) -> DataFrame:
     """Write ``columns`` of the batch's :func:`first_arrivals` to ``stored`` and return them read back."""
     rows = first_arrivals(batch, stored, batch_id).select("order_id", *columns)
     write_batch(rows, stored, batch_id)

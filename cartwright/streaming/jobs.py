@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -73,8 +73,8 @@ def revenue_by_day_stream(feed: DataFrame, sink: str, checkpoint: str) -> None:
     spark = feed.sparkSession
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        new = store_first_arrivals(batch, f"{checkpoint}/orders", batch_id, ["order_date", "quantity", "unit_price"])
-        rows = new.withColumn("order_dt", parse_date("order_date"))
+        columns = [parse_date("order_date").alias("order_dt"), "quantity", "unit_price"]
+        rows = store_first_arrivals(batch, f"{checkpoint}/orders", batch_id, columns)
         kept = rows.where(is_valid_sale() & F.col("order_dt").isNotNull())
         delta = kept.groupBy("order_dt").agg(
             F.count(F.lit(1)).alias("orders"), F.sum(line_revenue()).cast(MONEY).alias("revenue")
@@ -120,9 +120,12 @@ def weekly_on_time_stream(feed: DataFrame, sink: str, checkpoint: str, on_time_d
     spark = feed.sparkSession
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        columns = ["order_date", "quantity", "unit_price", "ingested_at"]
-        new = store_first_arrivals(batch, f"{checkpoint}/orders", batch_id, columns)
-        rows = new.withColumns({"order_dt": parse_date("order_date"), "arrived": utc_date("ingested_at")})
+        arrived = utc_date("ingested_at")
+        columns = [parse_date("order_date").alias("order_dt"), arrived.alias("arrived"), "quantity", "unit_price"]
+        # Noted while the orders are stored, so that the batch is read only once.
+        latest = Observation()
+        observed = batch.observe(latest, F.max(arrived).alias("arrived"))
+        rows = store_first_arrivals(observed, f"{checkpoint}/orders", batch_id, columns)
         kept = rows.where(is_valid_sale() & F.col("order_dt").isNotNull())
         on_time = F.col("arrived") <= F.date_add("order_dt", on_time_days)
         delta = kept.groupBy(week_start("order_dt").alias("week_start")).agg(
@@ -130,7 +133,7 @@ def weekly_on_time_stream(feed: DataFrame, sink: str, checkpoint: str, on_time_d
             F.sum(F.when(on_time, line_revenue())).cast(MONEY).alias("revenue"),
             F.count_if(~on_time).alias("late_rows"),
         )
-        reached = batch.agg(F.max(utc_date("ingested_at"))).first()[0]
+        reached = latest.get.get("arrived")
         previous = _latest_snapshot(spark, sink, WEEKLY, batch_id)
         totals = previous.drop("closed").unionByName(delta).groupBy("week_start").agg(
             F.sum("orders").cast("bigint").alias("orders"),

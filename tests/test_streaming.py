@@ -8,6 +8,7 @@ from decimal import Decimal
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from cartwright.plans.reference_sql import reference_sql
 from cartwright.schemas import CLEAN_SALES_ORDERS, SALES_ORDERS
@@ -164,3 +165,33 @@ def test_clean_orders_keep_the_first_arrival_without_state_in_memory(spark, tmp_
     sink = _stream_two_deliveries(spark, tmp_path, jobs.clean_first_arrivals)
     kept = read_batches(spark, sink, CLEAN_SALES_ORDERS).select("order_id", "quantity").collect()
     assert {tuple(r) for r in kept} == {(1, 2), (None, 1), (2, 4)} and len(kept) == 3
+
+
+def test_weekly_revenue_reads_each_delivery_once(spark, tmp_path):
+    read = spark.sparkContext.accumulator(0)
+
+    @F.udf("int")
+    def counted(quantity):
+        read.add(1)
+        return quantity
+
+    def run(feed, sink, checkpoint):
+        jobs.weekly_on_time_stream(feed.withColumn("quantity", counted("quantity")), sink, checkpoint)
+
+    _stream_two_deliveries(spark, tmp_path, run)
+    assert read.value == 6
+
+
+def test_weekly_revenue_closes_weeks_by_every_record_and_keeps_them_after_an_empty_delivery(spark, tmp_path):
+    def order(order_id, month):  # orders made up for the test
+        arrived = dt.datetime(2024, month, 6, 12, tzinfo=dt.timezone.utc)
+        return (order_id, "2024-03-04", 7, "de", "done", 3, Decimal("2.00"), "5", arrived)
+
+    feed_dir, sink, ckpt = (str(tmp_path / name) for name in ("feed", "sink", "ckpt"))
+    closed = []
+    # First an empty file, then an order, then only its copy, delivered much later.
+    for rows in ([], [order(1, 3)], [order(1, 6)], []):
+        spark.createDataFrame(rows, SALES_ORDERS).coalesce(1).write.mode("append").parquet(feed_dir)
+        jobs.weekly_on_time_stream(read_feed(spark, feed_dir), sink, ckpt)
+        closed.append([r.closed for r in jobs._latest_snapshot(spark, sink, jobs.WEEKLY, 1 << 62).collect()])
+    assert closed == [[], [False], [True], [True]]
